@@ -15,6 +15,8 @@ retried task or job never duplicates objects.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +63,14 @@ def read_landed(spark: SparkSession, zone_root: str, batch_ids: list[str] | None
     return df
 
 
+# Local-disk zones only: read file:// paths without checksum side files, whose derived
+# names break on colons in object keys. Other schemes (hdfs, s3a) are unaffected.
+LOCAL_FS_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
 def key_batch_id(object_key: Column) -> Column:
     """Batch date of an object key: digits after ``batch_id=``, else the date in the name."""
     newer = F.regexp_extract(object_key, r"batch_id=(\d{8})", 1)
@@ -71,21 +81,26 @@ def key_batch_id(object_key: Column) -> Column:
 def scan_objects(spark: SparkSession, zone_root: str) -> DataFrame:
     """One row per stored file under ``zone_root``: ``object_key, batch_id, body``.
 
-    Files are read whole (``wholetext``), so line breaks and zero-byte files are kept;
-    the key is the file's path relative to the root, decoded from the URI that Spark
-    reports.
+    Files are read whole as bytes and decoded as UTF-8, so line breaks are kept. Spark's
+    file scan plans no split for a zero-byte file, so those are recovered from the file
+    listing the scan already made (listed but not read) and given an empty body.
     """
-    root_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root).toUri().getPath().rstrip("/")
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(zone_root)
-        .select(F.col("_metadata.file_path").alias("_p"), F.col("value").alias("body"))
+    reader = (
+        spark.read.format("binaryFile")
+        .options(**LOCAL_FS_OPTIONS)
+        .option("recursiveFileLookup", "true")
+        .load(zone_root)
+    )
+    # Scanned paths come back as plain text after the scheme, listed ones URI-encoded.
+    scheme = r"^[a-z0-9]+:(//[^/]*)?"
+    read = reader.select(
+        F.regexp_replace(F.col("path"), scheme, "").alias("path"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
     )
-    path = F.url_decode(F.regexp_replace(F.col("_p"), r"^[a-z]+:(//[^/]*)?", ""))
-    key = F.expr(f"substring(_path, {len(root_uri) + 2})")
-    return (
-        files.withColumn("_path", path)
-        .select(key.alias("object_key"), "body")
-        .select("object_key", key_batch_id(F.col("object_key")).alias("batch_id"), "body")
+    listed = spark.createDataFrame([(unquote(urlparse(p).path),) for p in reader.inputFiles()], "path string")
+    empty = listed.join(read.select("path"), "path", "left_anti").select("path", F.lit("").alias("body"))
+    root_path = unquote(urlparse(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root).toUri().toString()).path)
+    key = F.substring(F.col("path"), len(root_path.rstrip("/")) + 2, 1 << 30)
+    return read.unionByName(empty).select(
+        key.alias("object_key"), key_batch_id(key).alias("batch_id"), "body"
     )
