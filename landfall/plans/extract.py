@@ -29,11 +29,19 @@ def object_key_for(request_id: Column, batch_id: Column) -> Column:
     )
 
 
-def extract(responses: DataFrame, zone_root: str, landed_at: Column | None = None) -> DataFrame:
+def extract(
+    responses: DataFrame,
+    zone_root: str,
+    landed_at: Column | None = None,
+    partition_by: list[str] | None = None,
+    run: int | None = None,
+) -> DataFrame:
     """Land every usable response and report each request's outcome.
 
     Returns ``request_id, http_status, outcome, landed_key, reason`` where outcome is
-    'landed' or 'skipped' and reason says why a request was skipped.
+    'landed' or 'skipped' and reason says why a request was skipped. Continuous callers
+    pass ``run`` and ``partition_by=["batch_id", "run"]`` so that each run replaces only
+    its own landing.
     """
     landed_at = landed_at if landed_at is not None else F.current_timestamp()
     reason = api.skip_reason(F.col("status"), F.col("body"))
@@ -43,7 +51,10 @@ def extract(responses: DataFrame, zone_root: str, landed_at: Column | None = Non
     judged = judged.withColumn(
         "object_key", F.when(F.col("reason").isNull(), object_key_for(F.col("request_id"), F.col("batch_id")))
     ).checkpoint(eager=True)
-    raw_zone.land(judged.where(F.col("reason").isNull()), zone_root)
+    to_land = judged.where(F.col("reason").isNull())
+    if run is not None:
+        to_land = to_land.withColumn("run", F.lit(run).cast("long"))
+    raw_zone.land(to_land, zone_root, partition_by)
     out = judged.select(
         "request_id",
         F.col("status").alias("http_status"),
