@@ -51,6 +51,17 @@ def kind_at(value: Column, path: str) -> Column:
     return json_kind(at(value, path))
 
 
+def is_object_at(value: Column, path: str) -> Column:
+    """True when the value at a path is a JSON object (constant-time: a cast to an empty struct)."""
+    return F.try_variant_get(value, _path(path), "struct<>").isNotNull()
+
+
+def holds_value(value: Column, path: str) -> Column:
+    """True when a path exists and holds something other than JSON null."""
+    v = at(value, path)
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
 def is_int32(value: Column) -> Column:
     """True when a variant is a JSON integer literal that fits a signed 32-bit int.
 

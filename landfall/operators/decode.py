@@ -26,6 +26,21 @@ def parse_envelopes(envelopes: DataFrame, body_col: str = "body") -> DataFrame:
     return envelopes.withColumn("_v", v).withColumn("_results", J.results_array(F.col("_v")))
 
 
+def record_is_bad(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) -> Column:
+    """True when one results element breaks the schema (see ``record_violations``).
+
+    Built to short-circuit on good records: each struct path costs one cast to an empty
+    struct, each integer path one type test, and nothing is rendered.
+    """
+    bad = F.lit(False)
+    for path in contract.object_paths(schema):
+        bad = bad | (~J.is_object_at(e, path) & J.holds_value(e, path))
+    for path in contract.integer_paths(schema):
+        v = J.at(e, path)
+        bad = bad | (v.isNotNull() & ~F.is_variant_null(v) & ~F.coalesce(J.is_int32(v), F.lit(False)))
+    return bad
+
+
 def record_violations(
     e: Column, schema: T.StructType = contract.PERSON_SCHEMA
 ) -> Column:
@@ -33,7 +48,8 @@ def record_violations(
 
     Integer fields must hold a JSON integer within 32 bits; struct fields must hold an
     object. JSON null and absent keys are fine, scalars in string fields are fine, and a
-    child is only inspected when its parent is an object (absent otherwise).
+    child is only inspected when its parent is an object (absent otherwise). Good records
+    take the cheap ``record_is_bad`` path and yield an empty array.
     """
     checks = []
     for path in contract.integer_paths(schema):
@@ -53,14 +69,32 @@ def record_violations(
                 F.struct(F.lit(path).alias("path"), kind.alias("found_kind")),
             )
         )
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    empty = F.array().cast(f"array<{_VIOLATION}>")
+    return F.when(record_is_bad(e, schema), F.filter(F.array(*checks), lambda x: x.isNotNull())).otherwise(empty)
+
+
+def is_record(e: Column) -> Column:
+    """True when a results element is a JSON object."""
+    return J.is_object_at(e, "")
+
+
+def spread(envelopes: DataFrame) -> DataFrame:
+    """Spread envelopes over every core when the scan yields fewer splits than cores.
+
+    Decoding is CPU-bound per byte, and a small raw table may arrive as a single split;
+    large inputs already have many splits and are left as they are (no shuffle).
+    """
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() < cores:
+        return envelopes.repartition(cores)
+    return envelopes
 
 
 def envelope_reason(body: Column, v: Column, results: Column) -> Column:
     """First reason that keeps an envelope from loading, NULL when it is valid."""
     blank = F.coalesce(F.rlike(body, F.lit(r"^\s*$")), F.lit(True))
-    bad_element = F.exists(results, lambda e: F.coalesce(J.json_kind(e), F.lit("null")) != "object")
-    mismatch = F.exists(results, lambda e: F.size(record_violations(e)) > 0)
+    bad_element = F.exists(results, lambda e: ~is_record(e))
+    mismatch = F.exists(results, lambda e: record_is_bad(e))
     return (
         F.when(blank, "empty_body")
         .when(v.isNull(), "broken_json")
@@ -119,7 +153,7 @@ def _typed_value(e: Column, schema: T.StructType, prefix: str = "") -> list[Colu
         path = prefix + field.name
         if isinstance(field.dataType, T.StructType):
             inner = F.struct(*_typed_value(e, field.dataType, path + "."))
-            col = F.when(J.kind_at(e, path) == "object", inner)
+            col = F.when(J.is_object_at(e, path), inner)
         elif isinstance(field.dataType, T.IntegerType):
             col = J.int32_at(e, path)
         else:
@@ -135,7 +169,7 @@ def typed_person(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) -> Co
     struct, an integer field that is not a fitting integer gives NULL, and any scalar or
     object in a string field gives its JSON text. Keys are case-sensitive.
     """
-    return F.when(J.json_kind(e) == "object", F.struct(*_typed_value(e, schema)))
+    return F.when(is_record(e), F.struct(*_typed_value(e, schema)))
 
 
 def type_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -147,9 +181,7 @@ def type_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = keep or ["object_key"]
     elements = explode_elements(parse_envelopes(envelopes), keep)
     person = typed_person(F.col("_e"))
-    corrupt = (F.coalesce(J.json_kind(F.col("_e")), F.lit("null")) != "object") | (
-        F.size(record_violations(F.col("_e"))) > 0
-    )
+    corrupt = ~is_record(F.col("_e")) | record_is_bad(F.col("_e"))
     return elements.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
@@ -179,7 +211,7 @@ def field_type_violations(envelopes: DataFrame) -> DataFrame:
     Elements that are not objects are not field violations (they are null records).
     """
     elements = explode_elements(parse_envelopes(envelopes))
-    found = elements.where(J.json_kind(F.col("_e")) == "object").select(
+    found = elements.where(is_record(F.col("_e")) & record_is_bad(F.col("_e"))).select(
         "object_key", F.explode(record_violations(F.col("_e"))).alias("x")
     )
     return found.groupBy(F.col("x.path").alias("path"), F.col("x.found_kind").alias("found_kind")).agg(
@@ -217,7 +249,7 @@ def undeclared_keys(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) ->
 def schema_drift_keys(envelopes: DataFrame) -> DataFrame:
     """Undeclared keys in raw records: ``path, records, objects``."""
     elements = explode_elements(parse_envelopes(envelopes))
-    found = elements.where(J.json_kind(F.col("_e")) == "object").select(
+    found = elements.where(is_record(F.col("_e"))).select(
         "object_key", "pos", F.explode(F.array_distinct(undeclared_keys(F.col("_e")))).alias("path")
     )
     return found.groupBy("path").agg(

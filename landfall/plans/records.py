@@ -14,7 +14,7 @@ from landfall.sources.tables import PERSON_RECORDS, RAW_ENVELOPES, read_table
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RAW_ENVELOPES)
+    return decode.spread(read_table(spark, tables_dir, RAW_ENVELOPES))
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
