@@ -66,6 +66,22 @@ def extract(
     return out
 
 
+def live_ingest(
+    spark: SparkSession,
+    requests: DataFrame,
+    zone_root: str,
+    timeout: float = api.DEFAULT_TIMEOUT,
+    max_parallel: int | None = None,
+) -> DataFrame:
+    """Pull fresh person batches from the live API on executors and land them.
+
+    ``requests`` holds ``request_id, url``; at most ``max_parallel`` requests run at once.
+    Returns each request's outcome as ``extract`` does.
+    """
+    responses = api.fetch(requests, api.http_transport, timeout, max_parallel)
+    return extract(responses, zone_root)
+
+
 def land_and_verify(spark: SparkSession, objects: DataFrame, zone_root: str) -> DataFrame:
     """Land objects and prove they read back: per batch, objects landed and intact.
 
