@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import normalize_email
+from landfall.operators import ordered
 from landfall.operators.profile import LATEST_ORDER
 
 log = logging.getLogger("landfall.identity")
@@ -96,7 +97,9 @@ def address_history(records: DataFrame) -> DataFrame:
     """Validity intervals of each person's (street, number, city, postcode, phone).
 
     A version starts at a person's first row and wherever the tracked value differs from
-    the previous row's (NULL equal to NULL).
+    the previous row's (NULL equal to NULL); it lasts until the next version starts.
+    Neighbouring rows are found by range partitioning (see ``ordered``), so a person with
+    a very large share of all rows is still split over many tasks.
     """
     rows = records.where(F.col("login.uuid").isNotNull()).select(
         F.col("login.uuid").alias("uuid"),
@@ -107,17 +110,19 @@ def address_history(records: DataFrame) -> DataFrame:
         F.col("location.postcode").alias("postcode"),
         F.col("phone"),
     )
-    w = Window.partitionBy("uuid").orderBy(*LATEST_ORDER)
-    tracked = F.struct(*TRACKED)
-    prev = F.lag(tracked).over(w)
-    starts = rows.withColumn(
-        "_start", prev.isNull() | ~tracked.eqNullSafe(prev)
-    ).where("_start")
-    nxt = F.lead("fetched_at").over(Window.partitionBy("uuid").orderBy(*LATEST_ORDER))
+    # One text per tracked tuple: equal texts exactly when all five values are equal.
+    rows = rows.withColumn("_t", F.to_json(F.struct(*TRACKED)))
+    with_prev = ordered.neighbour_in_order(rows, "uuid", LATEST_ORDER, ["_t"], "previous")
+    starts = with_prev.where(~F.col("has_previous") | (F.col("previous__t") != F.col("_t")))
     versions = starts.select("uuid", *TRACKED, F.col("fetched_at").alias("valid_from"), *LATEST_ORDER)
-    return versions.select(
-        "uuid", *TRACKED, "valid_from", nxt.alias("valid_to")
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    with_next = ordered.neighbour_in_order(versions, "uuid", LATEST_ORDER, ["valid_from"], "next")
+    return with_next.select(
+        "uuid",
+        *TRACKED,
+        "valid_from",
+        F.col("next_valid_from").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
+    )
 
 
 def record_links(records: DataFrame) -> tuple[DataFrame, DataFrame]:
