@@ -110,3 +110,19 @@ def test_explode_counts_rejected_bodies(spark, envelopes):
     rejected = sum(1 for _, b, r in CASES if r in ("no_results", "broken_json", "empty_body"))
     assert obs.get["rejected"] == rejected
     assert sum(1 for r in rows if r.is_null) == 1
+
+
+def test_strict_load_fails_before_any_write(spark, envelopes):
+    import os
+
+    from landfall.session import work_dir
+
+    root = work_dir(spark, "strict")
+    with pytest.raises(load.InvalidObjectsError) as err:
+        load.load_envelopes(spark, envelopes, root, "strict-1", strict=True)
+    assert "type_mismatch" in str(err.value)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    assert not os.path.exists(local)
+    ok = envelopes.where(F.col("object_key").isin("empty_results", "one_empty_record", "pretty"))
+    outcome = load.load_envelopes(spark, ok, root, "strict-2", strict=True)
+    assert outcome.publish.written["users"] == 2 and outcome.refused == 0
