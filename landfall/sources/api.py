@@ -47,9 +47,15 @@ def fetch(
     ``max_parallel`` caps how many requests run at once by capping the partitions.
     """
 
+    def one(request_id: int, url: str) -> tuple:
+        try:
+            return transport(request_id, url, timeout)
+        except Exception as exc:
+            return None, None, type(exc).__name__
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [transport(int(r), u, timeout) for r, u in zip(pdf["request_id"], pdf["url"])]
+            out = [one(int(r), u) for r, u in zip(pdf["request_id"], pdf["url"])]
             yield pd.DataFrame(
                 {
                     "request_id": pdf["request_id"].astype("int64"),
