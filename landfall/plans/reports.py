@@ -7,7 +7,6 @@ views by name (session time zone UTC); the test suite compares both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators import approx, ledger, profile, raw, requests
 from landfall.operators.project import project_logins, project_users
