@@ -16,6 +16,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import contract
 from landfall.functions.text import normalize_email
 from landfall.operators import ordered
 from landfall.operators.profile import LATEST_ORDER
@@ -90,6 +91,28 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(table_root).select(*PERSON_COLUMNS)
 
 
+def merge_conflicts(records: DataFrame) -> DataFrame:
+    """Persons whose latest rows tie on every ordering key but differ in any person field.
+
+    For such a uuid the person table keeps the greatest values, a deterministic but
+    arbitrary choice worth reviewing. Rows per (uuid, order) are reduced to distinct
+    payload texts first, then the latest order per uuid is kept: two aggregations, both
+    combined map-side, so a person with many rows never lands whole in one task.
+    """
+    payload = F.to_json(F.struct(*[F.col(f.name) for f in contract.PERSON_SCHEMA.fields]))
+    per_order = (
+        records.where(F.col("login.uuid").isNotNull())
+        .groupBy(F.col("login.uuid").alias("uuid"), *LATEST_ORDER)
+        .agg(F.count_distinct(payload).alias("variants"), F.count(F.lit(1)).alias("rows"))
+    )
+    latest = per_order.groupBy("uuid").agg(
+        F.max(F.struct(*LATEST_ORDER, "variants", "rows")).alias("w")
+    )
+    return latest.select(
+        "uuid", *[F.col(f"w.{c}").alias(c) for c in LATEST_ORDER], "w.variants", "w.rows"
+    ).where(F.col("variants") >= 2)
+
+
 TRACKED = ["street_name", "street_number", "city", "postcode", "phone"]
 
 

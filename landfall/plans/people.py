@@ -31,7 +31,26 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_clusters(spark, read_table(spark, tables_dir, PERSON_RECORDS))
 
 
+def person_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons whose latest rows tie on fetch, ingestion, object and position but differ in any field."""
+    return identity.merge_conflicts(read_table(spark, tables_dir, PERSON_RECORDS))
+
+
 # Reference results in DuckDB SQL over the tables registered as views by name.
+MERGE_CONFLICTS_SQL = """
+WITH o AS (
+  SELECT login.uuid AS uuid, fetched_at, ingested_at, object_key, pos,
+         count(DISTINCT (gender, name, location, email, login, dob, registered, phone, cell, id,
+                         picture, nat)) AS variants, count(*) AS rows
+  FROM person_records WHERE login.uuid IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid
+    ORDER BY fetched_at DESC, ingested_at DESC, object_key DESC, pos DESC) AS rn FROM o)
+SELECT uuid, fetched_at, ingested_at, object_key, pos, variants, rows FROM l
+WHERE rn = 1 AND variants >= 2
+"""
+
 PERSON_LATEST_SQL = """
 SELECT uuid, object_key, fetched_at, email, username, phone, city, nat FROM (
   SELECT login.uuid AS uuid, object_key, fetched_at, email, login.username AS username, phone,

@@ -69,3 +69,7 @@ def test_identity_clusters_match_union_find(spark, tables_dir):
         want.extend((n[1], n[2], cid, len(group)) for n in group)
     got = [tuple(r) for r in people.identity_clusters(spark, tables_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_person_merge_conflicts(spark, tables_dir):
+    assert_same_rows(people.person_merge_conflicts(spark, tables_dir), tables_dir, people.MERGE_CONFLICTS_SQL)
