@@ -200,14 +200,22 @@ SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
+    # A key's rows arrive in chunks; keep only the running earliest row, so a person
+    # repeated very often in one micro-batch never sits whole in memory.
+    seen = state.exists
+    best = None
+    for pdf in batches:
+        if seen or not len(pdf):
+            continue
+        first = pdf.sort_values(["ingested_at", "object_key", "pos"], kind="mergesort").head(1)
+        if best is None or tuple(first[["ingested_at", "object_key", "pos"]].iloc[0]) < tuple(
+            best[["ingested_at", "object_key", "pos"]].iloc[0]
+        ):
+            best = first
+    if seen or best is None:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["ingested_at", "object_key", "pos"], kind="mergesort").head(1)
     state.update((True,))
-    yield first[["uuid", "object_key", "pos", "ingested_at"]]
+    yield best[["uuid", "object_key", "pos", "ingested_at"]]
 
 
 def first_seen_people(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
