@@ -219,7 +219,7 @@ FROM ({_latest("dob.age", "nat")}) WHERE dob.age IS NOT NULL GROUP BY 1, 2
 """
 
 REGISTRATION_COHORTS_SQL = f"""
-SELECT year(try_cast(registered.date AS TIMESTAMPTZ)) AS reg_year, nat,
+SELECT year(timezone('UTC', try_cast(registered.date AS TIMESTAMPTZ))) AS reg_year, nat,
        count(*) AS persons, CAST(median(registered.age) AS DOUBLE) AS median_age
 FROM ({_latest("registered.date", "registered.age", "nat")})
 WHERE try_cast(registered.date AS TIMESTAMPTZ) IS NOT NULL
@@ -257,8 +257,8 @@ FROM person_records GROUP BY 1 HAVING count(DISTINCT ingested_at) >= 2
 
 DOB_AGE_MISMATCH_SQL = """
 WITH t AS (
-  SELECT object_key, pos, ingested_at, dob.age AS stated, fetched_at AS f,
-         try_cast(dob.date AS TIMESTAMPTZ) AS d
+  SELECT object_key, pos, ingested_at, dob.age AS stated, timezone('UTC', fetched_at) AS f,
+         timezone('UTC', try_cast(dob.date AS TIMESTAMPTZ)) AS d
   FROM person_records)
 SELECT object_key, pos, ingested_at, stated,
        CAST(year(f) - year(d) - CASE WHEN strftime(f, '%m%d%H%M%S.%f') < strftime(d, '%m%d%H%M%S.%f')
@@ -318,7 +318,7 @@ FROM person_records GROUP BY nat
 """
 
 RECORDS_BY_FETCH_DAY_SQL = """
-SELECT CAST(fetched_at AS DATE) AS day, count(*) AS rows, count(DISTINCT object_key) AS objects,
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS rows, count(DISTINCT object_key) AS objects,
        count(*) FILTER (WHERE ingested_at >= fetched_at + INTERVAL 24 HOUR) AS late_rows
 FROM person_records GROUP BY 1
 """
@@ -332,7 +332,7 @@ FROM u FULL OUTER JOIN l ON u.username IS NOT DISTINCT FROM l.username
 """
 
 FETCH_FAILURE_SUMMARY_SQL = """
-SELECT CAST(requested_at AS DATE) AS day,
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day,
        CASE WHEN http_status IS NULL THEN 'no_connection'
             WHEN http_status BETWEEN 400 AND 499 THEN 'client_error'
             WHEN http_status BETWEEN 500 AND 599 THEN 'server_error'
@@ -420,7 +420,7 @@ def null_rate_by_field_sql() -> str:
 
 # Exact figures the approximate reports are held against (allowed error applies).
 EXACT_PEOPLE_PER_DAY_SQL = """
-SELECT CAST(fetched_at AS DATE) AS day, count(*) AS records, count(DISTINCT login.uuid) AS approx_persons
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS records, count(DISTINCT login.uuid) AS approx_persons
 FROM person_records GROUP BY 1
 """
 
