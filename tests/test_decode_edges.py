@@ -49,7 +49,7 @@ def test_reasons(envelopes):
 
 
 def _loaded(spark, envelopes, key):
-    rows, _, _ = load.prepare(envelopes.where(F.col("object_key") == key))
+    rows, _, _, _ = load.prepare(envelopes.where(F.col("object_key") == key))
     return [r.asDict() for r in rows.orderBy("pos").collect()]
 
 
