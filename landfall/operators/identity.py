@@ -175,6 +175,8 @@ def connected_components(
     when no label changes. Each round's labels are checkpointed to the shared checkpoint
     folder, so lineage stays short and lost executors recompute one round at most.
     """
+    # The graph is read once per round: materialise it once instead of re-deriving it.
+    edges = edges.checkpoint(eager=True)
     labels = nodes.select("object_key", "pos", F.struct("object_key", "pos").alias("label"))
     labels = labels.checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
