@@ -204,14 +204,14 @@ def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     # repeated very often in one micro-batch never sits whole in memory.
     seen = state.exists
     best = None
+    best_key = None
     for pdf in batches:
         if seen or not len(pdf):
             continue
-        first = pdf.sort_values(["ingested_at", "object_key", "pos"], kind="mergesort").head(1)
-        if best is None or tuple(first[["ingested_at", "object_key", "pos"]].iloc[0]) < tuple(
-            best[["ingested_at", "object_key", "pos"]].iloc[0]
-        ):
-            best = first
+        order = list(zip(pdf["ingested_at"], pdf["object_key"], pdf["pos"]))
+        i = min(range(len(order)), key=order.__getitem__)
+        if best_key is None or order[i] < best_key:
+            best_key, best = order[i], pdf.iloc[[i]]
     if seen or best is None:
         return
     state.update((True,))
