@@ -6,6 +6,8 @@ shuffles: decoding and validation are per envelope, projections are per record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def batch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per results element of every parsable envelope, with its e-mail text."""
-    return decode.explode_results(_envelopes(spark, tables_dir), Observation("rejected_bodies"))
+    return decode.explode_results(_envelopes(spark, tables_dir), Observation(f"rejected_bodies_{uuid.uuid4().hex}"))
 
 
 def apply_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,26 @@ def test_identity_clusters_match_union_find(spark, tables_dir):
 
 def test_person_merge_conflicts(spark, tables_dir):
     assert_same_rows(people.person_merge_conflicts(spark, tables_dir), tables_dir, people.MERGE_CONFLICTS_SQL)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tables_dir):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    records = read_table(spark, tables_dir, "person_records")
+    table = f"{work_dir(spark, 'merge-buckets')}/t"
+    local = table[len("file:"):] if table.startswith("file:") else table
+    identity.merge_latest(spark, records, table, buckets=8)
+
+    def files():
+        return {d: sorted(os.listdir(d)) for d in glob.glob(f"{local}/bucket=*")}
+
+    before = files()
+    one = records.where(F.col("login.uuid").isNotNull()).limit(1).select("login.uuid").first()[0]
+    update = records.where(F.col("login.uuid") == one)
+    identity.merge_latest(spark, update, table, buckets=8)
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1
+    assert_same_rows(identity.read_latest(spark, table), tables_dir, people.PERSON_LATEST_SQL)
