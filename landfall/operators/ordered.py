@@ -41,12 +41,12 @@ def neighbour_in_order(
     Rows whose key is NULL are kept and have no neighbours. Rows tied on ``(key, order)``
     are taken in an arbitrary but fixed order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
+    # Without an explicit count the range exchange follows the session's shuffle sizing and
+    # adaptive execution may merge adjacent ranges, which keeps them contiguous and ordered.
+    ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
     ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        ranged.sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
