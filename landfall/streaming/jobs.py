@@ -30,9 +30,22 @@ from landfall.sources import api
 log = logging.getLogger("landfall.streaming")
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    """Start a query on all available input, wait for it and surface its failure."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Start a query on all available input, wait for it and surface its failure.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its state in; it
+    takes effect when a checkpoint is first started and is fixed from then on. The session
+    setting is only changed while the query starts (the query copies it) and then restored.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -140,7 +153,12 @@ def _latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFr
 
 
 def fetch_health(
-    spark: SparkSession, fetches: DataFrame, out_root: str, checkpoint: str, lateness: str = "2 days"
+    spark: SparkSession,
+    fetches: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    lateness: str = "2 days",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Hourly requests and successes with event time ``requested_at``.
 
@@ -156,7 +174,9 @@ def fetch_health(
         .select(F.col("window.start").alias("window_start"), "requests", "ok")
     )
     run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out_root, b)), checkpoint
+        counts.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out_root, b)),
+        checkpoint,
+        state_partitions,
     )
     emitted = spark.read.schema("window_start timestamp, requests long, ok long, batch long").parquet(out_root)
     latest = _latest_per_key(emitted, ["window_start"], ["requests", "ok"])
@@ -164,7 +184,12 @@ def fetch_health(
 
 
 def records_per_day(
-    spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str, lateness: str = "20 days"
+    spark: SparkSession,
+    records: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    lateness: str = "20 days",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Records and distinct objects per fetch day, with ingestion up to ``lateness`` late.
 
@@ -180,6 +205,7 @@ def records_per_day(
     run_until_caught_up(
         per_object.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out_root, b)),
         checkpoint,
+        state_partitions,
     )
     emitted = spark.read.schema("day_start timestamp, object_key string, rows long, batch long").parquet(out_root)
     latest = _latest_per_key(emitted, ["day_start", "object_key"], ["rows"])
@@ -218,7 +244,9 @@ def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     yield best[["uuid", "object_key", "pos", "ingested_at"]]
 
 
-def first_seen_people(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+def first_seen_people(
+    spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Emit each person (uuid) once, at its earliest row the stream sees.
 
     The set of seen uuids is keyed state in the state store, so only the uuids of the
@@ -231,6 +259,8 @@ def first_seen_people(spark: SparkSession, records: DataFrame, out_root: str, ch
     emitted = people.groupBy("uuid").applyInPandasWithState(
         _first_sighting, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    run_until_caught_up(emitted.writeStream.outputMode("append").format("parquet").option("path", out_root), checkpoint)
+    run_until_caught_up(
+        emitted.writeStream.outputMode("append").format("parquet").option("path", out_root), checkpoint, state_partitions
+    )
     return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_root)
 
