@@ -6,6 +6,7 @@ same request again rewrites the same object instead of adding a copy.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,14 +44,16 @@ def extract(
     pass ``run`` and ``partition_by=["batch_id", "run"]`` so that each run replaces only
     its own landing.
     """
-    landed_at = landed_at if landed_at is not None else F.current_timestamp()
+    # One landing time per run, fixed on the driver: recomputing the output gives the same keys.
+    if landed_at is None:
+        landed_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     reason = api.skip_reason(F.col("status"), F.col("body"))
     judged = responses.select(
         "request_id", "status", "body", reason.alias("reason"), landed_at.alias("landed_at")
     ).withColumn("batch_id", batch_id_of(F.col("landed_at")))
     judged = judged.withColumn(
         "object_key", F.when(F.col("reason").isNull(), object_key_for(F.col("request_id"), F.col("batch_id")))
-    ).checkpoint(eager=True)
+    )
     to_land = judged.where(F.col("reason").isNull())
     if run is not None:
         to_land = to_land.withColumn("run", F.lit(run).cast("long"))
