@@ -174,14 +174,38 @@ def connected_components(
     node the smallest label among its keys: labels travel two hops per round and stop
     when no label changes. Each round's labels are checkpointed to the shared checkpoint
     folder, so lineage stays short and lost executors recompute one round at most.
+
+    Keys shared by very many nodes (one e-mail on a third of all records) are handled
+    apart: their edges meet their labels in a broadcast join, so no task receives all of
+    a hot key's edges. A key is hot when it has more edges than an even share of the
+    shuffle would give one task; there can be at most that many hot keys, so the
+    broadcast stays small.
     """
     # The graph is read once per round: materialise it once instead of re-deriving it.
     edges = edges.checkpoint(eager=True)
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = edges.count()
+    threshold = max(1000, total // max(1, shares))
+    hot = (
+        edges.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("hub")
+    ).checkpoint(eager=True)
+    edges = edges.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "hub", "left").select(
+        "object_key", "pos", "hub", F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
+    ).checkpoint(eager=True)
+    cold_edges = edges.where(~F.col("_hot")).drop("_hot")
+    hot_edges = edges.where(F.col("_hot")).drop("_hot")
+
     labels = nodes.select("object_key", "pos", F.struct("object_key", "pos").alias("label"))
     labels = labels.checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         hub_min = edges.join(labels, ["object_key", "pos"]).groupBy("hub").agg(F.min("label").alias("hl"))
-        offered = edges.join(hub_min, "hub").groupBy("object_key", "pos").agg(F.min("hl").alias("nl"))
+        hot_min = hub_min.join(F.broadcast(hot), "hub", "left_semi")
+        offered = (
+            cold_edges.join(hub_min, "hub")
+            .unionByName(hot_edges.join(F.broadcast(hot_min), "hub"))
+            .groupBy("object_key", "pos")
+            .agg(F.min("hl").alias("nl"))
+        )
         new = labels.join(offered, ["object_key", "pos"], "left").select(
             "object_key",
             "pos",

@@ -96,3 +96,19 @@ def test_merge_rewrites_only_touched_buckets(spark, tables_dir):
     changed = [d for d in before if before[d] != after.get(d)]
     assert len(changed) == 1
     assert_same_rows(identity.read_latest(spark, table), tables_dir, people.PERSON_LATEST_SQL)
+
+
+def test_components_with_a_hot_key_match_union_find(spark):
+    from landfall.operators.identity import connected_components
+
+    # Made-up graph: 3000 nodes share one hot key, a few small chains hang off the side.
+    edges = [(f"o{i}", 0, "e:hot") for i in range(3000)]
+    edges += [("p1", 0, "u:a"), ("p2", 0, "u:a"), ("p2", 0, "u:b"), ("p3", 0, "u:b"), ("o5", 0, "u:c"), ("q1", 0, "u:c")]
+    nodes = sorted({(o, p) for o, p, _ in edges} | {("lone", 0)})
+    ndf = spark.createDataFrame(nodes, "object_key string, pos int")
+    edf = spark.createDataFrame(edges, "object_key string, pos int, hub string")
+    got = {(r.object_key, r.pos): (r.label.object_key, r.label.pos) for r in connected_components(spark, ndf, edf).collect()}
+    assert got[("q1", 0)] == ("o0", 0) and got[("o2999", 0)] == ("o0", 0)
+    assert got[("p3", 0)] == ("p1", 0)
+    assert got[("lone", 0)] == ("lone", 0)
+    assert len(got) == len(nodes)
