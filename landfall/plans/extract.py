@@ -40,9 +40,10 @@ def extract(
     """Land every usable response and report each request's outcome.
 
     Returns ``request_id, http_status, outcome, landed_key, reason`` where outcome is
-    'landed' or 'skipped' and reason says why a request was skipped. Continuous callers
-    pass ``run`` and ``partition_by=["batch_id", "run"]`` so that each run replaces only
-    its own landing.
+    'landed' or 'skipped' and reason says why a request was skipped. Objects are grouped by
+    the UTC date of ``landed_at`` (default: the run's start, fixed once). Continuous callers
+    pass the request time instead, plus ``run`` and ``partition_by=["batch_id", "run"]``,
+    so that a replay lands under the same keys and each run replaces only its own landing.
     """
     # One landing time per run, fixed on the driver: recomputing the output gives the same keys.
     if landed_at is None:

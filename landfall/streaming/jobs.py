@@ -129,13 +129,17 @@ def extract_stream(
 ) -> DataFrame:
     """Issue requests as they appear in the log and land usable responses.
 
-    Landed objects are named by request id, so a replayed micro-batch rewrites the same
-    objects; each micro-batch lands into its own partition of the zone.
+    Objects are named by request id and dated by the request's own time, so a replayed
+    micro-batch, even on a later day, rewrites the same objects; each micro-batch lands
+    into its own partition of the zone.
     """
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         responses = api.fetch(df.select("request_id", "url"), transport)
-        out = extract_plan.extract(responses, zone_root, partition_by=["batch_id", "run"], run=batch_id)
+        timed = responses.join(df.select("request_id", "requested_at"), "request_id", "left")
+        out = extract_plan.extract(
+            timed, zone_root, landed_at=F.col("requested_at"), partition_by=["batch_id", "run"], run=batch_id
+        )
         write_batch(out, f"{out_root}/outcomes", batch_id)
 
     run_until_caught_up(requests.writeStream.foreachBatch(per_batch), checkpoint)
