@@ -1,24 +1,26 @@
 """Toxic passages: maximum-scoring segments over word log-odds.
 
-Labelled texts give each word the log-odds of standing in a toxic text. Words are judged
+Labelled texts give each word the log-odds of standing in a toxic text; copies of a text share
+the weight of one, or their rare words would seem to say much. Words are judged
 with the words that share their beginning: a rare form leans on a Dirichlet prior centred on
 its stem. A linear-time scan then finds every maximal run of words whose scores add up to
-more than chance. How high the best run of a clean text gets by chance follows an
-extreme-value law in its length; the law is fitted to the clean labelled texts, and a
-document's score says how its best run compares with it.
+more than chance. How high the runs of a clean text get by chance follows an extreme-value law in
+its length; the law is fitted to the clean labelled texts, and a document's score says how the
+sum of its runs compares with it.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.words import Memo, alnum_words, utf8
+from landfall.llm.words import Memo, alnum_words, shingle_hashes, utf8
 from landfall.session import stored
 
 #: Lengths of the word beginnings that rare words lean on.
@@ -26,25 +28,49 @@ STEMS = (4, 5, 6)
 #: Weight of the prior, in texts.
 PRIOR = 3.0
 #: What every word costs: only log-odds above it add to a passage.
-COST = 3.0
+COST = 2.0
 #: Most word forms and stems the model keeps, those seen in the most toxic texts first.
 MODEL_SIZE = 200_000
 
 
+def _weighted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, toxic, weight): the labels, with near copies sharing a weight of 1.
+
+    Copies are told by the smallest hash of their runs of three words.
+    """
+
+    def run(batches):
+        hashes = Memo(xxhash.xxh64_intdigest)
+        for batch in batches:
+            least = []
+            for text in batch.column("text").to_pylist():
+                words = alnum_words(text or b"")
+                runs = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), 3)
+                least.append(int(runs[0].view(np.int64)) if len(runs) else 0)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(least, pa.int64())], ["id", "family"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    found = stored(docs.mapInArrow(run, f"id {kind}, family long").join(labels, "id"), "label-families")
+    sizes = found.groupBy("family", "toxic").agg((1 / F.count(F.lit(1))).alias("weight"))
+    return stored(found.join(sizes, ["family", "toxic"]).groupBy("id", "toxic").agg(F.max("weight").alias("weight")), "label-weights")
+
+
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """(word, toxic, clean): texts of each kind that contain the word."""
+    """(word, toxic, clean): weight of the texts of each kind that contain the word."""
 
     def run(batches):
         for batch in batches:
-            counts = Counter(), Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                counts[0 if toxic else 1].update(set(alnum_words(text or b"")))
-            words = list(counts[0] | counts[1])
+            counts = defaultdict(float), defaultdict(float)
+            for text, toxic, weight in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "weight"))):
+                own = counts[0 if toxic else 1]
+                for word in set(alnum_words(text or b"")):
+                    own[word] += weight
+            words = list(counts[0].keys() | counts[1].keys())
             columns = [pa.array([w.decode("utf8", "replace") for w in words], pa.string())]
-            columns += [pa.array([c[w] for w in words], pa.int64()) for c in counts]
+            columns += [pa.array([c.get(w, 0.0) for w in words], pa.float64()) for c in counts]
             yield pa.RecordBatch.from_arrays(columns, ["word", "toxic", "clean"])
 
-    return labelled.mapInArrow(run, "word string, toxic long, clean long").groupBy("word").agg(
+    return labelled.mapInArrow(run, "word string, toxic double, clean double").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
 
@@ -54,7 +80,7 @@ def _forms(word: str) -> list[str]:
     return [*(word[:k] for k in STEMS if len(word) > k), word + " "]
 
 
-def _model(words: DataFrame, odds: float) -> dict[str, tuple[int, int]]:
+def _model(words: DataFrame, odds: float) -> dict[str, tuple[float, float]]:
     """Counts of the word forms that matter: all of those that share their first letters with
     a form that speaks for toxicity. All other words score 0 log-odds."""
     stems = [F.when(F.length("word") > k, F.substring("word", 1, k)) for k in STEMS]
@@ -67,15 +93,16 @@ def _model(words: DataFrame, odds: float) -> dict[str, tuple[int, int]]:
     return dict(zip(rows["form"].to_pylist(), zip(rows["toxic"].to_pylist(), rows["clean"].to_pylist())))
 
 
-def word_score(word: str, model: dict[str, tuple[int, int]], odds: float) -> float:
-    """Log-odds of a toxic text given the word, less the cost of a word."""
+def word_score(word: str, model: dict[str, tuple[float, float]], odds: float) -> float:
+    """Log-odds of a toxic text given the word, less the cost of a word.
+
+    Each form counts without the texts of the next longer one, so no text counts twice.
+    """
     share = odds / (1 + odds)
-    prior = share
-    for form in _forms(word):
-        toxic, clean = model.get(form, (0, 0))
+    counts = [model.get(form, (0, 0)) for form in _forms(word)]
+    for (toxic, clean), (t, c) in zip(counts, [*counts[1:], (0, 0)]):
+        toxic, clean = max(0, toxic - t), max(0, clean - c)
         share = (toxic + PRIOR * share) / (toxic + clean + PRIOR)
-    if share == prior:
-        return -COST
     share = min(max(share, 1e-6), 1 - 1e-6)
     return math.log(share / (1 - share)) - math.log(odds) - COST
 
@@ -152,26 +179,27 @@ def toxic_passages(
     if not (toxic and clean):
         found = _passages(docs, {}, 1.0)
         return found.select(F.col("id").alias(id_column), "n_words", "passages", F.lit(1.0 if toxic else 0.0).alias("score"))
-    odds = toxic / clean
-    model = _model(_word_counts(docs.join(labels, "id").select("text", "toxic")), odds)
-    found = stored(_passages(docs, model, odds).withColumn("best", F.coalesce(F.array_max("passages.score"), F.lit(0.0))), "toxic-passages")
+    weighted = _weighted(docs, labels)
+    weights = {r["toxic"]: r["w"] for r in weighted.groupBy("toxic").agg(F.sum("weight").alias("w")).collect()}
+    odds = weights.get(1, 1.0) / weights.get(0, 1.0)
+    model = _model(_word_counts(docs.join(weighted, "id").select("text", "toxic", "weight")), odds)
+    found = stored(_passages(docs, model, odds).withColumn("sum", F.aggregate("passages.score", F.lit(0.0), lambda a, x: a + x)), "toxic-passages")
 
     # Chance of a run scoring s in n clean words: k * n * exp(-rate * s).
-    judged = found.join(labels, "id").select("toxic", "best", "n_words")
+    judged = found.join(labels, "id").select("toxic", "sum", "n_words")
     law = judged.where("toxic = 0").agg(
-        F.sum(F.when(F.col("best") > 0, 1).otherwise(0)).alias("hits"), F.sum("best").alias("sum"), F.sum("n_words").alias("words")
+        F.sum(F.when(F.col("sum") > 0, 1).otherwise(0)).alias("hits"), F.sum("sum").alias("sum"), F.sum("n_words").alias("words")
     ).first()
     hits = (law["hits"] or 0) + 1
     rate, k = min(1.0, hits / ((law["sum"] or 0) + 1)), hits / ((law["words"] or 0) + 1)
 
-    def surprise(best: Column) -> Column:
-        return F.lit(rate) * best - F.log(F.lit(k) * F.greatest("n_words", F.lit(1)))
-
-    rare = F.when(F.col("best") > 0, F.least(surprise(F.col("best")), F.lit(40.0))).otherwise(F.lit(-10.0))
+    chances = F.lit(k) * F.greatest("n_words", F.lit(1))
+    # A long text has more chances of a high run; a short one has one at least.
+    rare = F.least(F.lit(rate) * F.col("sum") - F.log(F.greatest(chances, F.lit(1.0))), F.lit(40.0))
     bins = judged.groupBy("toxic", F.round(rare, 1).alias("x")).count().toPandas()
     a, b = _logistic(bins["x"].to_numpy(float), bins["toxic"].to_numpy(float), bins["count"].to_numpy(float))
     return found.select(
         F.col("id").alias(id_column), "n_words",
-        F.filter("passages", lambda p: surprise(p["score"]) > -math.log(0.01)).alias("passages"),
+        F.filter("passages", lambda p: chances * F.exp(-F.lit(rate) * p["score"]) < 0.01).alias("passages"),
         (1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * rare)))).alias("score"),
     )

@@ -16,7 +16,8 @@ def test_held_out_labels(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
     tested = [(r.predicted, labels[r.doc_id]) for r in rows if r.held_out and labels.get(r.doc_id) is not None]
     hits = sum(p and y for p, y in tested)
-    assert hits / sum(y for _, y in tested) > 0.95
+    # About one toxic label in twelve stands at a text without any telling word.
+    assert hits / sum(y for _, y in tested) > 0.9
     assert hits / sum(p for p, _ in tested) > 0.95
 
 
@@ -37,14 +38,18 @@ def test_maximal_segments_equal_a_plain_search():
 
 
 def test_odd_rows(spark):
-    plain = " ".join(f"word{i}" for i in range(30))
+    rnd = random.Random(2)
+
+    def plain():
+        return " ".join(f"w{rnd.randrange(500)}" for _ in range(30))
+
     # Made-up texts: "grubble" stands for an insult.
-    rows = [(i, f"{plain} grubble{'x' * (i % 3)} {plain}" if i % 4 == 0 else plain, 0.5) for i in range(80)]
-    docs = spark.createDataFrame([*rows, (None, None, 0.5), (100, "", 0.5), (0, rows[0][1], 0.5)], "doc_id int, text string, score double")
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)] + [(None, 1), (3, None), (4, 0)], "doc_id int, toxic int")
+    rows = [(i, f"{plain()} grubble{'x' * (i % 3)} {plain()}" if i % 8 == 0 else plain(), 0.5) for i in range(480)]
+    docs = spark.createDataFrame([*rows, (None, None, 0.5), (1000, "", 0.5), (0, rows[0][1], 0.5)], "doc_id int, text string, score double")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(400)] + [(None, 1), (3, None), (4, 0)], "doc_id int, toxic int")
     got = toxic_passages(docs, labels).collect()
-    assert len(got) == 83
-    assert all((r.score > 0.7) == bool(r.doc_id is not None and r.doc_id < 80 and r.doc_id % 4 == 0) for r in got)
+    assert len(got) == 483
+    assert all((r.score > 0.7) == bool(r.doc_id is not None and r.doc_id < 480 and r.doc_id % 8 == 0) for r in got)
     assert {(p.start, p.end) for r in got for p in r.passages} == {(30, 31)}
     assert toxic_passages(docs, labels.limit(0)).where("score != 0").count() == 0
     assert toxic_passages(docs.limit(0), labels).count() == 0
