@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from landfall.llm.conversations import formatted_paths, read_loss, read_turns
 from landfall.llm.decontamination import benchmark_matches
 from landfall.llm.jaccard_join import jaccard_components
 from landfall.llm.licenses import STATEMENTS, license_matches
 from landfall.llm.packing import packed_sequences
 from landfall.llm.quality import quality_verdicts
+from landfall.llm.secrets import with_secret_spans
 from landfall.llm.tokens import token_counts
 from landfall.llm.toxicity import toxic_passages
 from landfall.llm.wavelet import read_shards, write_shards
@@ -92,3 +95,37 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document hold passwords, keys and other secrets?"""
+    found = with_secret_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and read them back from the result.
+
+    Each turn replies to the one before it, so every conversation is one path.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    replies = turns.select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text", F.lit(0.0).alias("score"))
+    replies = replies.withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1))
+    done = formatted_paths(replies).withColumns({"turns": read_turns(F.col("text")), "learned": read_loss(F.col("text"), F.col("loss"))})
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return done.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
