@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.tokens import FastTokenizer
-from landfall.llm.words import Memo
+from landfall.llm.tokens import worker_tokenizer
 
 #: UTF-8 bytes of text per group, about three million tokens.
 GROUP_BYTES = 8_000_000
@@ -47,12 +46,11 @@ def _pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, groups: i
     """(group, id, start, doc_tokens, ids): the documents' ids, cut to at most ``length``."""
 
     def run(batches: Iterator[pa.RecordBatch]):
-        fast = FastTokenizer(tokenizer)
-        known = Memo(fast.chunk_ids)
+        fast = worker_tokenizer(tokenizer)
         for batch in batches:
             rows, group, start, total, ids = [], [], [], [], []
             for row, (text, draw) in enumerate(zip(batch.column("text"), batch.column("draw").to_pylist())):
-                own = np.append(next(fast.encode([text.as_py()], known)), np.uint32(end_id)).astype("<u4")
+                own = np.append(fast.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
                 for at in range(0, len(own), length):
                     rows.append(row)
                     group.append((draw + at // length) % groups)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ class FastTokenizer:
         self.library.no_padding()
         self.model = self.library.model
         self.letters = _byte_letters()
+        self.known, self.parts = Memo(self.chunk_ids), Memo(self.merge)
         with open(path, encoding="utf8") as file:
             settings = json.load(file)
         rules = settings["pre_tokenizer"] or {}
@@ -57,9 +59,11 @@ class FastTokenizer:
             self.split, self.word_ends = _WORD_ENDS.findall, True
         self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
 
-    def merge(self, pretoken: str) -> list[int]:
-        """The ids of one pre-token."""
-        return [t.id for t in self.model.tokenize(pretoken.encode().decode("latin-1").translate(self.letters))]
+    def merge(self, pretoken: str) -> bytes:
+        """The packed ids of one pre-token."""
+        if not pretoken.isalpha() or not pretoken.isascii():
+            pretoken = pretoken.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(pretoken)]).tobytes()
 
     def chunks(self, text: str) -> tuple[str, list[str]] | None:
         """The text cut where no pre-token can span: a first part, and parts that each
@@ -76,23 +80,28 @@ class FastTokenizer:
     def library_ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: list[str], known: Memo) -> Iterator[np.ndarray]:
-        """The ids of every text. ``known``: a Memo of ``chunk_ids``."""
-        for text in texts:
-            if cut := self.chunks(text):
-                first = self.pack(cut[0]) if cut[0] else b""
-                yield np.frombuffer(first + b"".join(map(known.__getitem__, cut[1])), "<u4")
-            else:
-                yield np.array(self.library_ids(text), "<u4")
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        if cut := self.chunks(text):
+            first = self.pack(cut[0]) if cut[0] else b""
+            return np.frombuffer(first + b"".join(map(self.known.__getitem__, cut[1])), "<u4")
+        return np.array(self.library_ids(text), "<u4")
 
     def pack(self, text: str) -> bytes:
-        return np.array([i for p in self.split(text) for i in self.merge(p)], "<u4").tobytes()
+        parts = self.split(text)
+        return self.merge(parts[0]) if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
 
     def chunk_ids(self, chunk: str) -> bytes:
         """The packed ids of a chunk that follows a blank."""
         return self.pack(chunk if self.word_ends else " " + chunk)
 
 
+@cache
+def worker_tokenizer(path: str) -> FastTokenizer:
+    """The tokenizer that all tasks of a Python worker share, with what it remembers."""
+    return FastTokenizer(path)
+
+
 class TokenCounter:
     """Counts tokens without building them where it can."""
 
@@ -102,7 +111,7 @@ class TokenCounter:
 
     def pretokens(self, text: str) -> int:
         """Pre-tokens in ``whole`` are one token each; only the others are merged."""
-        return sum(1 if p in self.whole else len(self.fast.merge(p)) for p in self.fast.split(text))
+        return sum(1 if p in self.whole else len(self.fast.merge(p)) // 4 for p in self.fast.split(text))
 
     def count(self, text: str) -> int:
         if cut := self.fast.chunks(text):
@@ -121,7 +130,7 @@ def whole_tokens(path: str) -> frozenset[str]:
     found = set()
     for token, i in fast.library.get_vocab(with_added_tokens=False).items():
         text = bytes(byte[c] for c in token.removesuffix(end)).decode("utf8", "replace")
-        if token.endswith(end) and fast.split and fast.split(text) == [text] and fast.merge(text) == [i]:
+        if token.endswith(end) and fast.split and fast.split(text) == [text] and fast.merge(text) == array("I", [i]).tobytes():
             found.add(text)
     return frozenset(found)
 

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.llm.tokens import FastTokenizer
-from landfall.llm.words import Memo
+from landfall.llm.tokens import worker_tokenizer
 
 #: Ids per shard, more only if one document is longer.
 SHARD_TOKENS = 1 << 20
@@ -37,14 +36,14 @@ def wavelet_bytes(ids: np.ndarray) -> bytes:
     ids = ids.astype(np.uint16 if planes <= 16 else np.uint32)
     zeros, bits, ranks = [], [], []
     for p in reversed(range(planes)):
-        ones = (ids >> p & 1).astype(bool)
+        ones = (ids & ids.dtype.type(1 << p)) != 0
         packed = np.packbits(ones, bitorder="little")
         packed = np.pad(packed, (0, -len(packed) % (_BLOCK // 8)))
         per_block = np.bitwise_count(packed.view("<u8")).reshape(-1, _BLOCK // 64).sum(1, dtype=np.uint32)
         ranks.append(np.concatenate([[0], np.cumsum(per_block)]).astype("<u4").tobytes())
         bits.append(packed.tobytes())
         zeros.append(len(ids) - int(np.count_nonzero(ones)))
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
     return b"".join([struct.pack(_HEAD, b"WVM1", len(ids), planes), np.array(zeros, "<u8").tobytes(), *bits, *ranks])
 
 
@@ -118,8 +117,8 @@ class WaveletMatrix:
         for p in reversed(range(self.planes)):
             ones = np.unpackbits(self.bits[p], count=self.size, bitorder="little").view(bool)
             before = np.empty_like(out)
-            before[~ones] = out[: self.zeros[p]]
-            before[ones] = out[self.zeros[p] :] | out.dtype.type(1 << self.planes - 1 - p)
+            before[np.flatnonzero(~ones)] = out[: self.zeros[p]]
+            before[np.flatnonzero(ones)] = out[self.zeros[p] :] | out.dtype.type(1 << self.planes - 1 - p)
             out = before
         return out.astype("<u4")
 
@@ -135,8 +134,8 @@ def write_shards(
     """
 
     def run(batches: Iterator[pa.RecordBatch]):
-        fast = FastTokenizer(tokenizer)
-        known, part, shard = Memo(fast.chunk_ids), TaskContext.get().partitionId(), 0
+        fast = worker_tokenizer(tokenizer)
+        part, shard = TaskContext.get().partitionId(), 0
         ids, sizes, held, size = [], [], [], 0
 
         def full():
@@ -150,7 +149,7 @@ def write_shards(
         for batch in batches:
             kind = batch.schema.field("id").type
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                own = np.append(next(fast.encode([text.as_py()], known)), np.uint32(end_id))
+                own = np.append(fast.encode(text.as_py()), np.uint32(end_id))
                 ids.append(doc_id)
                 sizes.append(len(own))
                 held.append(own)

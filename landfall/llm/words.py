@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Entries a worker keeps in one of its tables of known words before starting afresh.
+#: Entries a worker keeps in one of its tables of known words before it forgets half.
 MEMO_ENTRIES = 300_000
 
 # A-Z become a-z, digits, a-z and all non-ASCII bytes stay, everything else separates.
@@ -44,7 +44,9 @@ class Memo(dict):
 
     def __missing__(self, word):
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            # Common words came first, so the newest half is the one to forget.
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
         value = self.fn(word)
         if len(word) <= 64:
             self[word] = value

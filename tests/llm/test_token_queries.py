@@ -14,7 +14,6 @@ from landfall.llm import queries
 from landfall.llm.packing import first_fit_decreasing, packed_sequences
 from landfall.llm.tokens import FastTokenizer, token_counts, whole_tokens
 from landfall.llm.wavelet import WaveletMatrix, read_shards, wavelet_bytes, write_shards
-from landfall.llm.words import Memo
 from landfall.session import work_dir
 from tests.llm.conftest import sorted_rows
 
@@ -38,7 +37,7 @@ def library_ids(spark, folder, name):
 def test_encoding_equals_the_library(name):
     fast = FastTokenizer(queries.tokenizer_file(name))
     want = [fast.library.encode(t, add_special_tokens=False).ids for t in ODD_TEXTS]
-    assert [x.tolist() for x in fast.encode(ODD_TEXTS, Memo(fast.chunk_ids))] == want
+    assert [fast.encode(t).tolist() for t in ODD_TEXTS] == want
 
 
 def test_document_token_counts(spark, text_tables):
