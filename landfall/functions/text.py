@@ -59,9 +59,15 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def parse_iso_utc(s: Column) -> Column:
-    """Timestamp from ISO-8601 text such as 1987-05-04T10:11:12.345Z; NULL when unparsable."""
-    return F.coalesce(
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
+    """Timestamp from ISO-8601 text: a date, with or without a time, fraction and offset.
+
+    A missing time is midnight and a missing offset UTC; NULL when unparsable.
+    """
+    day, time = r"^\d{4}-\d{2}-\d{2}", r"[T ]\d{2}:\d{2}(:\d{2}([.]\d{1,9})?)?"
+    full = (
+        F.when(F.rlike(s, F.lit(f"{day}{time}(Z|[+-]\\d{{2}}:\\d{{2}})$")), s)
+        .when(F.rlike(s, F.lit(f"{day}{time}$")), F.concat(s, F.lit("Z")))
+        .when(F.rlike(s, F.lit(f"{day}$")), F.concat(s, F.lit("T00:00:00Z")))
     )
+    # Spark wants seconds before an offset.
+    return F.try_to_timestamp(F.regexp_replace(full, r"([T ]\d{2}:\d{2})(?=Z|[+-])", "$1:00"))

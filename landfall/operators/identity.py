@@ -6,22 +6,20 @@
   leaves the table unchanged.
 * ``address_history`` turns each person's rows into validity intervals (SCD type 2).
 * ``identity_clusters`` links records sharing a uuid or a normalised e-mail and labels
-  the connected components by iterative minimum-label propagation.
+  the connected components (see ``components``).
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import contract
 from landfall.functions.text import normalize_email
 from landfall.operators import ordered
+from landfall.operators.components import connected_components
 from landfall.operators.profile import LATEST_ORDER
-
-log = logging.getLogger("landfall.identity")
+from landfall.session import stored
 
 PERSON_BUCKETS = 64
 
@@ -165,66 +163,25 @@ def record_links(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
-    """Smallest (object_key, pos) reachable from every node through shared keys.
-
-    Each round takes, for every key, the smallest label among its nodes, then gives every
-    node the smallest label among its keys: labels travel two hops per round and stop
-    when no label changes. Each round's labels are checkpointed to the shared checkpoint
-    folder, so lineage stays short and lost executors recompute one round at most.
+def record_clusters(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(object_key, pos, label): the smallest record reachable from every node over shared keys.
 
-    Keys shared by very many nodes (one e-mail on a third of all records) are handled
-    apart: their edges meet their labels in a broadcast join, so no task receives all of
-    a hot key's edges. A key is hot when it has more edges than an even share of the
-    shuffle would give one task; there can be at most that many hot keys, so the
-    broadcast stays small.
+    Each key ties its nodes to the smallest of them, so a key shared by n records costs n
+    links. Chains of any length end after a number of rounds that follows their logarithm.
     """
-    # The graph is read once per round: materialise it once instead of re-deriving it.
-    edges = edges.checkpoint(eager=True)
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = edges.count()
-    threshold = max(1000, total // max(1, shares))
-    hot = (
-        edges.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold).select("hub")
-    ).checkpoint(eager=True)
-    edges = edges.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "hub", "left").select(
-        "object_key", "pos", "hub", F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
-    ).checkpoint(eager=True)
-    cold_edges = edges.where(~F.col("_hot")).drop("_hot")
-    hot_edges = edges.where(F.col("_hot")).drop("_hot")
-
-    labels = nodes.select("object_key", "pos", F.struct("object_key", "pos").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        hub_min = edges.join(labels, ["object_key", "pos"]).groupBy("hub").agg(F.min("label").alias("hl"))
-        hot_min = hub_min.join(F.broadcast(hot), "hub", "left_semi")
-        offered = (
-            cold_edges.join(hub_min, "hub")
-            .unionByName(hot_edges.join(F.broadcast(hot_min), "hub"))
-            .groupBy("object_key", "pos")
-            .agg(F.min("hl").alias("nl"))
-        )
-        new = labels.join(offered, ["object_key", "pos"], "left").select(
-            "object_key",
-            "pos",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = new.where(F.coalesce(F.col("_moved"), F.lit(False))).limit(1).count()
-        labels = new.drop("_moved")
-        log.info("component round %d: %s", round_no, "changed" if moved else "stable")
-        if not moved:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    node = F.struct("object_key", "pos")
+    edges = stored(edges.select("hub", node.alias("node")), "record-links")
+    first = stored(edges.groupBy("hub").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "record-hubs")
+    joined = connected_components(edges.join(first, "hub").select("node", "first"), "node", "first")
+    labels = nodes.select(node.alias("node")).join(joined, "node", "left")
+    return labels.select("node.*", F.coalesce("component", "node").alias("label"))
 
 
 def identity_clusters(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Cluster id (smallest member as ``object_key#pos``) and size for every record node."""
-    nodes, edges = record_links(records)
-    labels = connected_components(spark, nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = stored(record_clusters(*record_links(records)), "record-labels")
+    # Both sides are plain scans, so adaptive execution can split a cluster of any size.
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return labels.join(sizes, "label").select(
         "object_key",
         "pos",

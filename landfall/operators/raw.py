@@ -15,7 +15,7 @@ def raw_zone_inventory(envelopes: DataFrame) -> DataFrame:
     return parsed.groupBy(batch_id_of(F.col("landed_at")).alias("batch_id")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum(F.octet_length("body")).cast("long").alias("bytes"),
-        F.coalesce(F.sum(F.size("_results")).cast("long"), F.lit(0).cast("long")).alias("records"),
+        F.coalesce(F.sum(F.when(F.col("_results").isNotNull(), F.size("_results"))).cast("long"), F.lit(0).cast("long")).alias("records"),
         F.count_if(F.col("_v").isNull()).alias("unparsable"),
     )
 

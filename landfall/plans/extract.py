@@ -36,18 +36,26 @@ def extract(
     landed_at: Column | None = None,
     partition_by: list[str] | None = None,
     run: int | None = None,
+    on_error: str = "report",
 ) -> DataFrame:
     """Land every usable response and report each request's outcome.
 
     Returns ``request_id, http_status, outcome, landed_key, reason`` where outcome is
-    'landed' or 'skipped' and reason says why a request was skipped. Objects are grouped by
-    the UTC date of ``landed_at`` (default: the run's start, fixed once). Continuous callers
-    pass the request time instead, plus ``run`` and ``partition_by=["batch_id", "run"]``,
-    so that a replay lands under the same keys and each run replaces only its own landing.
+    'landed', 'skipped' or 'failed' and reason says why a request did not land. Objects are
+    grouped by the UTC date of ``landed_at`` (default: the run's start, fixed once) and by
+    ``run`` (default: the start in microseconds), so a run never touches what another one
+    landed. Continuous callers pass the request time and their own ``run``; a replay then
+    lands under the same keys.
+
+    When the zone can't be written, the run ends normally and its responses are reported as
+    failed; ``on_error="raise"`` passes the error on.
     """
     # One landing time per run, fixed on the driver: recomputing the output gives the same keys.
+    start = dt.datetime.now(dt.timezone.utc)
     if landed_at is None:
-        landed_at = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        landed_at = F.lit(start).cast("timestamp")
+    if run is None:
+        run = int(start.timestamp() * 1_000_000)
     reason = api.skip_reason(F.col("status"), F.col("body"))
     judged = responses.select(
         "request_id", "status", "body", reason.alias("reason"), landed_at.alias("landed_at")
@@ -56,15 +64,21 @@ def extract(
         "object_key", F.when(F.col("reason").isNull(), object_key_for(F.col("request_id"), F.col("batch_id")))
     )
     to_land = judged.where(F.col("reason").isNull())
-    if run is not None:
-        to_land = to_land.withColumn("run", F.lit(run).cast("long"))
-    raw_zone.land(to_land, zone_root, partition_by)
+    to_land = to_land.withColumn("run", F.lit(run).cast("long"))
+    written = True
+    try:
+        raw_zone.land(to_land, zone_root, partition_by or ["batch_id", "run"])
+    except Exception:
+        if on_error == "raise":
+            raise
+        log.exception("landing under %s failed", zone_root)
+        written = False
     out = judged.select(
         "request_id",
         F.col("status").alias("http_status"),
-        F.when(F.col("reason").isNull(), "landed").otherwise("skipped").alias("outcome"),
-        F.col("object_key").alias("landed_key"),
-        "reason",
+        F.when(F.col("reason").isNotNull(), "skipped").otherwise("landed" if written else "failed").alias("outcome"),
+        (F.col("object_key") if written else F.lit(None).cast("string")).alias("landed_key"),
+        F.col("reason") if written else F.coalesce("reason", F.lit("write_failed")).alias("reason"),
     )
     log.info("extract landed responses under %s", zone_root)
     return out

@@ -44,7 +44,8 @@ def fetch(
 ) -> DataFrame:
     """Responses ``request_id, status, error, body``, one per request, checkpointed.
 
-    ``max_parallel`` caps how many requests run at once by capping the partitions.
+    Requests are dealt out by their id, not by their few bytes, so all executors call at
+    once. ``max_parallel``: how many requests run at a time (default: one per core).
     """
 
     def one(request_id: int, url: str) -> tuple:
@@ -65,9 +66,8 @@ def fetch(
                 }
             )
 
-    reqs = requests.select("request_id", "url")
-    if max_parallel:
-        reqs = reqs.repartition(max_parallel)
+    parallel = max_parallel or requests.sparkSession.sparkContext.defaultParallelism
+    reqs = requests.select("request_id", "url").repartition(parallel, "request_id")
     return reqs.mapInPandas(call, RESPONSE_SCHEMA).checkpoint(eager=True)
 
 

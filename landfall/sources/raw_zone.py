@@ -9,8 +9,8 @@ Two layouts are supported:
   wrote it (``raw_data/people_data<local time>.json``) or newer ones
   (``raw/batch_id=YYYYMMDD/people-<hex>.json``).
 
-Landing overwrites only the partitions it writes, so re-landing a batch replaces it and a
-retried task or job never duplicates objects.
+Landing overwrites only the partitions it writes. Runs land under a ``run`` partition of their
+own: a retried run replaces what it landed itself and never an object of another run.
 """
 
 from __future__ import annotations
@@ -52,12 +52,18 @@ def land(objects: DataFrame, zone_root: str, partition_by: list[str] | None = No
     )
 
 
+def exists(spark: SparkSession, zone_root: str) -> bool:
+    """Has anything landed in this zone yet?"""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def read_landed(spark: SparkSession, zone_root: str, batch_ids: list[str] | None = None) -> DataFrame:
     """Landed objects: ``object_key, request_id, landed_at, body, batch_id``.
 
     The declared schema avoids inference; a ``batch_id`` filter prunes partitions.
     """
-    df = spark.read.schema(LANDED_SCHEMA).json(zone_root)
+    df = spark.read.schema(LANDED_SCHEMA).json(zone_root).select(*LANDED_SCHEMA.names)
     if batch_ids is not None:
         df = df.where(F.col("batch_id").isin(batch_ids))
     return df

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from landfall.operators import identity
+from landfall.operators.components import connected_components
 from landfall.plans import people
 from landfall.session import work_dir
 from landfall.sources.tables import read_table
@@ -99,16 +100,21 @@ def test_merge_rewrites_only_touched_buckets(spark, tables_dir):
 
 
 def test_components_with_a_hot_key_match_union_find(spark):
-    from landfall.operators.identity import connected_components
-
     # Made-up graph: 3000 nodes share one hot key, a few small chains hang off the side.
     edges = [(f"o{i}", 0, "e:hot") for i in range(3000)]
     edges += [("p1", 0, "u:a"), ("p2", 0, "u:a"), ("p2", 0, "u:b"), ("p3", 0, "u:b"), ("o5", 0, "u:c"), ("q1", 0, "u:c")]
     nodes = sorted({(o, p) for o, p, _ in edges} | {("lone", 0)})
     ndf = spark.createDataFrame(nodes, "object_key string, pos int")
     edf = spark.createDataFrame(edges, "object_key string, pos int, hub string")
-    got = {(r.object_key, r.pos): (r.label.object_key, r.label.pos) for r in connected_components(spark, ndf, edf).collect()}
+    got = {(r.object_key, r.pos): (r.label.object_key, r.label.pos) for r in identity.record_clusters(ndf, edf).collect()}
     assert got[("q1", 0)] == ("o0", 0) and got[("o2999", 0)] == ("o0", 0)
     assert got[("p3", 0)] == ("p1", 0)
     assert got[("lone", 0)] == ("lone", 0)
     assert len(got) == len(nodes)
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(7, 7), (None, 1), (900, 901)], "a int, b int")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900}
+    assert connected_components(edges.limit(0)).count() == 0
