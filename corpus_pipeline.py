@@ -41,16 +41,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Rows without an id can't be told apart by it and stay; of rows that repeat an id of the
     same group, one stays.
     """
-    groups = jaccard_components(docs.select("doc_id", "text"))
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    groups = stored(jaccard_components(docs.select("doc_id", "text")), "near-duplicate-groups")
+    # Stored, so that Spark sees when the ids are few enough to broadcast and texts stay put.
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped-ids")
     kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = benchmark_matches(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    dropped = found.where("n_hit > 0").select("doc_id").distinct()
+    dropped = stored(found.where("n_hit > 0").select("doc_id").distinct(), "dropped-ids")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
 
 
