@@ -95,37 +95,47 @@ def _batches(rows: Iterator[tuple], make, size: int = 500):
         yield make(held)
 
 
-def _profiles(docs: DataFrame, id_column: str, text_column: str, width: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set, marks) per row; ``set`` identifies equal sets."""
+def _profiles(docs: DataFrame, width: int) -> DataFrame:
+    """(id, t, n_shingles, set, h) per row; ``set`` identifies equal sets, ``h`` is its short form."""
 
     def run(batches):
-        bounds = size_levels(percent)
+        def make(held):
+            ids, texts, sizes, sets = zip(*held)
+            short = np.array([int.from_bytes((s or b"")[:8], "little") for s in sets], np.uint64)
+            ids = pa.array([x.as_py() for x in ids], ids[0].type)
+            return pa.RecordBatch.from_arrays(
+                [ids, pa.array([t.as_py() for t in texts], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(short.view(np.int64))],
+                ["id", "t", "n_shingles", "set", "h"],
+            )
+
         rows = (
-            (b.column("id")[i], len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None, fragment_marks(s, percent, bounds))
+            (b.column("id")[i], b.column("t")[i], len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
             for b, i, s in _sets(batches, width)
         )
+        return _batches(rows, make)
 
-        def make(held):
-            ids, sizes, sets, marks = zip(*held)
-            ids = pa.array([x.as_py() for x in ids], ids[0].type)
-            return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), _lists(marks)], ["id", "n_shingles", "set", "marks"])
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, t long, n_shingles long, set binary, h long")
 
-        return _batches(rows, make)
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")).mapInArrow(
-        run, f"id {kind}, n_shingles long, set binary, marks array<long>"
-    )
+def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Short forms of the sets that share a fragment with a different set."""
 
+    def run(batches):
+        bounds = size_levels(percent)
+
+        def make(held):
+            marks = [fragment_marks(s, percent, bounds) for s in held]
+            owners = np.array([int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "little") for s in held], np.uint64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.repeat(owners, [len(m) for m in marks]).view(np.int64))], ["mark", "s"]
+            )
+
+        return _batches((s for _, _, s in _sets(batches, width)), make)
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Sets that share a fragment with a different set."""
-    marks = profiles.where(F.size("marks") > 0).dropDuplicates(["set"]).select(
-        F.explode("marks").alias("mark"), F.xxhash64("set").alias("s")
-    )
     order = Window.partitionBy("mark").orderBy("s")
-    shared = marks.select("s", (F.lag("s").over(order).isNotNull() | F.lead("s").over(order).isNotNull()).alias("shared"))
-    return shared.where("shared").select("s").distinct()
+    marks = docs.mapInArrow(run, "mark long, s long")
+    others = (F.lag("s").over(order) != F.col("s")) | (F.lead("s").over(order) != F.col("s"))
+    return marks.select("s", others.alias("shared")).where("shared").select("s").distinct()
 
 
 def _fragments(docs: DataFrame, text_column: str, width: int) -> DataFrame:
@@ -184,7 +194,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets link: overlaps counted per fragment and summed."""
-    part = sets.select("set", "n", F.posexplode("fragments").alias("fragment", "part"))
+    pairs = stored(pairs, "shingle-pairs")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "shingle-pairs")
+    part = sets.join(paired, "set", "left_semi").select("set", "n", F.posexplode("fragments").alias("fragment", "part"))
     left = part.select(F.col("set").alias("a"), F.col("n").alias("na"), "fragment", F.col("part").alias("pa"))
     right = part.select(F.col("set").alias("b"), F.col("n").alias("nb"), "fragment", F.col("part").alias("pb"))
     overlaps = (
@@ -211,12 +223,21 @@ def jaccard_components(
     a component's id unless all its rows lack one. Other columns are ignored; an empty table
     gives an empty result.
     """
-    profiles = stored(_profiles(docs, id_column, text_column, width, percent), "shingle-profiles")
-    keyed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    chosen = profiles.join(_candidates(profiles), F.xxhash64("set") == F.col("s"), "left_semi")
-    chosen = chosen.groupBy("set").agg(F.min("id").alias("id"))
-    texts = keyed.join(chosen.select("id").distinct(), keyed["id"].eqNullSafe(chosen["id"]), "left_semi")
-    sets = stored(_fragments(texts, "text", width).dropDuplicates(["set"]), "shingle-sets")
+    keyed = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"), F.xxhash64(text_column).alias("t"))
+    profiles = stored(_profiles(keyed, width), "shingle-profiles")
+    # One text speaks for all with an equal set.
+    firsts = profiles.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "t")).alias("first"))
+    copies = profiles.join(firsts, "set").where(~F.struct("id", "t").eqNullSafe(F.col("first")))
+    copies = stored(copies.select(F.xxhash64("id").alias("k"), "t").distinct(), "shingle-copies")
+    alone = keyed.withColumn("k", F.xxhash64("id")).join(copies, ["k", "t"], "left_anti")
+    shared = stored(_candidates(alone.select("text"), width, percent), "shingle-candidates")
+    chosen = profiles.join(shared, F.col("h") == F.col("s"), "left_semi")
+    # Stored, like the pairs below, so that Spark sees when it is small enough to broadcast.
+    chosen = stored(chosen.groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(), "shingle-candidates")
+    texts = keyed.join(chosen, keyed["id"].eqNullSafe(chosen["id"]), "left_semi")
+    sets = stored(_fragments(texts, "text", width), "shingle-sets")
+    if not sets.groupBy("set").count().where("count > 1").isEmpty():  # rows that repeat an id
+        sets = stored(sets.dropDuplicates(["set"]), "shingle-sets")
     prefixes = stored(_prefixes(sets, percent), "shingle-prefixes")
 
     earliest = prefixes.groupBy("e").agg(F.min(F.struct("pos", "set")).alias("p"), F.count(F.lit(1)).alias("k"))
