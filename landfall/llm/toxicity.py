@@ -31,6 +31,9 @@ PRIOR = 3.0
 COST = 2.0
 #: Most word forms and stems the model keeps, those seen in the most toxic texts first.
 MODEL_SIZE = 200_000
+#: About how many labelled texts the model learns from. With more labels, a hash of the ids picks
+#: them, so labels can always be sent to the texts and no text is shuffled.
+MOST_LABELS = 200_000
 
 
 def _weighted(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,11 +53,19 @@ def _weighted(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(least, pa.int64())], ["id", "family"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    found = stored(docs.mapInArrow(run, f"id {kind}, family long").join(labels, "id"), "label-families")
+    labelled = docs.join(F.broadcast(labels.select("id")), "id", "left_semi")
+    found = stored(labelled.mapInArrow(run, f"id {kind}, family long").join(F.broadcast(labels), "id"), "label-families")
     sizes = found.groupBy("family", "toxic").agg((1 / F.count(F.lit(1))).alias("weight"))
     return stored(found.join(sizes, ["family", "toxic"]).groupBy("id", "toxic").agg(F.max("weight").alias("weight")), "label-weights")
 
 
+def _bounded(labels: DataFrame, total: int, most: int) -> DataFrame:
+    """All labels, or ``most`` of them in expectation."""
+    if total <= most:
+        return labels
+    return labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(most * (1 << 30) // total))
+
+
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """(word, toxic, clean): weight of the texts of each kind that contain the word."""
 
@@ -159,9 +170,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float
 
 
 def toxic_passages(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic"
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
+    most_labels: int = MOST_LABELS,
 ) -> DataFrame:
-    """(id, n_words, passages, score) per row of ``docs``; learns from ``labels`` (id, 0 or 1).
+    """(id, n_words, passages, score) per row of ``docs``; learns from ``labels`` (id, 0 or 1),
+    from about ``most_labels`` of them if there are more.
 
     ``passages``: word ranges (start, end exclusive, score) that a clean text of this length
     has with a probability under 1%. ``score``: probability, 0 to 1, that the text is toxic.
@@ -179,14 +192,15 @@ def toxic_passages(
     if not (toxic and clean):
         found = _passages(docs, {}, 1.0)
         return found.select(F.col("id").alias(id_column), "n_words", "passages", F.lit(1.0 if toxic else 0.0).alias("score"))
+    labels = stored(_bounded(labels, toxic + clean, most_labels), "toxic-labels")
     weighted = _weighted(docs, labels)
     weights = {r["toxic"]: r["w"] for r in weighted.groupBy("toxic").agg(F.sum("weight").alias("w")).collect()}
     odds = weights.get(1, 1.0) / weights.get(0, 1.0)
-    model = _model(_word_counts(docs.join(weighted, "id").select("text", "toxic", "weight")), odds)
+    model = _model(_word_counts(docs.join(F.broadcast(weighted), "id").select("text", "toxic", "weight")), odds)
     found = stored(_passages(docs, model, odds).withColumn("sum", F.aggregate("passages.score", F.lit(0.0), lambda a, x: a + x)), "toxic-passages")
 
     # Chance of a run scoring s in n clean words: k * n * exp(-rate * s).
-    judged = found.join(labels, "id").select("toxic", "sum", "n_words")
+    judged = found.join(F.broadcast(labels), "id").select("toxic", "sum", "n_words")
     law = judged.where("toxic = 0").agg(
         F.sum(F.when(F.col("sum") > 0, 1).otherwise(0)).alias("hits"), F.sum("sum").alias("sum"), F.sum("n_words").alias("words")
     ).first()

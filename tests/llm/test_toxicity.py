@@ -53,3 +53,5 @@ def test_odd_rows(spark):
     assert {(p.start, p.end) for r in got for p in r.passages} == {(30, 31)}
     assert toxic_passages(docs, labels.limit(0)).where("score != 0").count() == 0
     assert toxic_passages(docs.limit(0), labels).count() == 0
+    fewer = toxic_passages(docs, labels, most_labels=300).collect()
+    assert sum((r.score > 0.5) == bool(r.doc_id is not None and r.doc_id < 480 and r.doc_id % 8 == 0) for r in fewer) > 460
