@@ -69,9 +69,10 @@ def merge_latest(spark: SparkSession, records: DataFrame, table_root: str, bucke
     """
     updates = latest_candidates(records, buckets)
     if _exists(spark, table_root):
-        current = spark.read.parquet(table_root).select(*_STORED)
-        touched = updates.select("bucket").distinct()
-        current = current.join(F.broadcast(touched), "bucket", "left_semi").select(*_STORED)
+        uuid = F.col("login.uuid")
+        touched = records.where(uuid.isNotNull()).select(_bucket(uuid, buckets).alias("bucket")).distinct()
+        # At most ``buckets`` numbers; as literals they keep the other partitions from being read.
+        current = spark.read.parquet(table_root).where(F.col("bucket").isin([r["bucket"] for r in touched.collect()])).select(*_STORED)
         merged = _resolve(current.unionByName(updates.select(*_STORED)))
     else:
         merged = _resolve(updates)

@@ -2,29 +2,16 @@
 
 A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one task, so one
 hot key holding a large share of the data becomes one huge task. Here the rows are
-range-partitioned on ``(key, order...)`` instead: Spark samples the sort keys and cuts a hot
-key's rows into several ranges. Each sorted partition computes its neighbours locally, and
-the rows at partition edges take theirs from the adjacent partition's last (or first) row.
-Those edge rows form a table of one row per partition, so what the tasks receive is bounded
-by the partition count, not by the data.
+range-partitioned on ``(key, order...)`` first: Spark samples the sort keys and cuts a hot
+key's rows into several ranges. Windows then run per range and key, and the rows at a range's
+edge take their neighbour from the adjacent range's last (or first) row. Those edge rows form
+a table of one row per range, so broadcasting them is bounded by the partition count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _edges(ranged: DataFrame, key: str, order: list[str], cols: list[str], last: bool) -> dict:
-    pick = F.max_by if last else F.min_by
-    edge = ranged.groupBy("_pid").agg(
-        pick(F.struct(F.col(key).alias("_k"), *[F.col(c) for c in cols]), F.struct(key, *order)).alias("e")
-    )
-    return {r["_pid"]: r["e"].asDict() for r in edge.collect()}
 
 
 def neighbour_in_order(
@@ -39,83 +26,28 @@ def neighbour_in_order(
     before (``previous``) or after (``next``) each row among rows of the same key.
 
     Rows whose key is NULL are kept and have no neighbours. Rows tied on ``(key, order)``
-    are taken in an arbitrary but fixed order.
+    are taken in the order of ``cols``.
     """
+    previous = direction == "previous"
     sort_cols = [key, *order]
     # Without an explicit count the range exchange follows the session's shuffle sizing and
     # adaptive execution may merge adjacent ranges, which keeps them contiguous and ordered.
     ranged = df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
-    ranged = (
-        ranged.sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    prev = direction == "previous"
-    edges = _edges(ranged, key, order, cols, last=prev)
-    pids = sorted(edges)
-    # For each partition, the edge row of the nearest non-empty partition before (or after) it.
-    carry_in: dict[int, dict] = {}
-    neighbours = pids if prev else list(reversed(pids))
-    for i, pid in enumerate(neighbours):
-        if i > 0:
-            carry_in[pid] = edges[neighbours[i - 1]]
-
-    prefix = "previous_" if prev else "next_"
-    out_schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField(prefix + c, ranged.schema[c].dataType) for c in cols]
-        + [T.StructField("has_" + direction, T.BooleanType())]
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    place = list(dict.fromkeys([*order, *cols]))
+    pick, shift = (F.max, F.lead) if previous else (F.min, F.lag)
+    edges = ranged.groupBy("_range").agg(pick(F.struct(key, *place)).alias("_edge"))
+    # Each range's edge row is handed to the range after it (or before it).
+    edges = edges.select(shift("_range").over(Window.orderBy("_range")).alias("_range"), "_edge").dropna(subset=["_range"])
+
+    within = Window.partitionBy("_range", key).orderBy(*place)
+    near = (F.lag if previous else F.lead)(F.struct(*cols)).over(within)
+    found = ranged.withColumn("_near", near).join(F.broadcast(edges), "_range", "left")
+    across = F.when(F.col(f"_edge.{key}") == F.col(key), F.struct(*[F.col(f"_edge.{c}").alias(c) for c in cols]))
+    found = found.withColumn("_near", F.when(F.col(key).isNotNull(), F.coalesce("_near", across)))
+    return found.select(
+        *df.columns,
+        *[F.col(f"_near.{c}").alias(f"{direction}_{c}") for c in cols],
+        F.col("_near").isNotNull().alias(f"has_{direction}"),
     )
-    field_names = ranged.columns
-
-    step = 1 if prev else -1
-    names = field_names + [prefix + c for c in cols] + ["has_" + direction]
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = pdf[key]
-        same = keys.notna() & (keys == keys.shift(step))
-        out = pdf.copy()
-        for c in cols:
-            out[prefix + c] = pdf[c].shift(step).where(same, None)
-        out["has_" + direction] = same
-        return out
-
-    def patch(out: pd.DataFrame, at: int, edge: dict | None) -> None:
-        k = out[key].iloc[at]
-        if edge is not None and pd.notna(k) and edge["_k"] == k:
-            for c in cols:
-                out.at[at, prefix + c] = edge[c]
-            out.at[at, "has_" + direction] = True
-
-    def edge_of(pdf: pd.DataFrame, at: int) -> dict:
-        row = pdf.iloc[at]
-        return {"_k": row[key], **{c: row[c] for c in cols}}
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Batches arrive in the partition's sort order; carry one row (previous) or hold
-        # one batch back (next) so that batch edges are patched like partition edges.
-        carry: dict | None = None
-        pending: pd.DataFrame | None = None
-        pid = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if pid is None:
-                pid = int(pdf["_pid"].iloc[0])
-                carry = carry_in.get(pid) if prev else None
-            out = local(pdf)
-            if prev:
-                patch(out, 0, carry)
-                carry = edge_of(pdf, len(pdf) - 1)
-                yield out[names]
-            else:
-                if pending is not None:
-                    patch(pending, len(pending) - 1, edge_of(pdf, 0))
-                    yield pending[names]
-                pending = out
-        if pending is not None:
-            patch(pending, len(pending) - 1, carry_in.get(pid))
-            yield pending[names]
-
-    return ranged.mapInPandas(run, out_schema).drop("_pid")

@@ -12,13 +12,9 @@ instead of adding to it, which makes ``foreachBatch`` effectively exactly-once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landfall import contract
 from landfall.functions.text import utc_date
@@ -161,30 +157,25 @@ def fetch_health(
     fetches: DataFrame,
     out_root: str,
     checkpoint: str,
-    lateness: str = "2 days",
-    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Hourly requests and successes with event time ``requested_at``.
+    """Hourly requests and successes with event time ``requested_at``; late rows always count.
 
-    A windowed aggregation in update mode: each micro-batch emits the windows it changed,
-    and window state is dropped once the watermark (latest event time minus ``lateness``)
-    passes the window. The result keeps the latest emission of each window.
+    Each micro-batch writes its own counts per window, and reading adds them up. A row may
+    arrive any time after its window, and no window needs state between micro-batches. What
+    is kept across restarts is the stream's progress and the counts already written.
     """
     ok = F.col("http_status").between(200, 299) & F.col("object_key").isNotNull()
-    counts = (
-        fetches.withWatermark("requested_at", lateness)
-        .groupBy(F.window("requested_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("ok"))
-        .select(F.col("window.start").alias("window_start"), "requests", "ok")
-    )
-    run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out_root, b)),
-        checkpoint,
-        state_partitions,
-    )
-    emitted = spark.read.schema("window_start timestamp, requests long, ok long, batch long").parquet(out_root)
-    latest = _latest_per_key(emitted, ["window_start"], ["requests", "ok"])
-    return latest.withColumn("failed", F.col("requests") - F.col("ok"))
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        counts = df.groupBy(F.window("requested_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("ok")
+        )
+        write_batch(counts, out_root, batch_id)
+
+    run_until_caught_up(fetches.writeStream.foreachBatch(per_batch), checkpoint)
+    written = spark.read.schema("window_start timestamp, requests long, ok long, batch long").parquet(out_root)
+    totals = written.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.sum("ok").alias("ok"))
+    return totals.withColumn("failed", F.col("requests") - F.col("ok"))
 
 
 def records_per_day(
@@ -220,51 +211,28 @@ def records_per_day(
 
 # --- first sighting of each person -----------------------------------------------------
 
-FIRST_SEEN_SCHEMA = T.StructType([
-    T.StructField("uuid", T.StringType()),
-    T.StructField("object_key", T.StringType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("ingested_at", T.TimestampType()),
-])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # A key's rows arrive in chunks; keep only the running earliest row, so a person
-    # repeated very often in one micro-batch never sits whole in memory.
-    seen = state.exists
-    best = None
-    best_key = None
-    for pdf in batches:
-        if seen or not len(pdf):
-            continue
-        order = list(zip(pdf["ingested_at"], pdf["object_key"], pdf["pos"]))
-        i = min(range(len(order)), key=order.__getitem__)
-        if best_key is None or order[i] < best_key:
-            best_key, best = order[i], pdf.iloc[[i]]
-    if seen or best is None:
-        return
-    state.update((True,))
-    yield best[["uuid", "object_key", "pos", "ingested_at"]]
-
-
-def first_seen_people(
-    spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str, state_partitions: int | None = None
-) -> DataFrame:
+FIRST_SEEN_SCHEMA = "uuid string, object_key string, pos int, ingested_at timestamp, batch long"
+
+
+def first_seen_people(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Emit each person (uuid) once, at its earliest row the stream sees.
 
-    The set of seen uuids is keyed state in the state store, so only the uuids of the
-    current micro-batch are touched and the set survives restarts in the checkpoint.
-    Output goes to a file sink, whose commit log makes replays exactly-once.
+    The output itself is the set of seen persons, so it survives restarts. Each micro-batch
+    reduces to one row per uuid before it is compared with the output of earlier ones; a
+    replayed micro-batch doesn't see its own output and writes the same rows again.
     """
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        first = df.groupBy("uuid").agg(F.min(F.struct("ingested_at", "object_key", "pos")).alias("first"))
+        first = first.select("uuid", "first.object_key", "first.pos", "first.ingested_at")
+        if batch_id > 0:
+            seen = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_root).where(F.col("batch") < batch_id)
+            first = first.join(seen.select("uuid"), "uuid", "left_anti")
+        write_batch(first, out_root, batch_id)
+
     people = records.where(F.col("login.uuid").isNotNull()).select(
         F.col("login.uuid").alias("uuid"), "object_key", "pos", "ingested_at"
     )
-    emitted = people.groupBy("uuid").applyInPandasWithState(
-        _first_sighting, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_until_caught_up(
-        emitted.writeStream.outputMode("append").format("parquet").option("path", out_root), checkpoint, state_partitions
-    )
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_root)
+    run_until_caught_up(people.writeStream.foreachBatch(per_batch), checkpoint)
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_root).drop("batch")
 
