@@ -20,6 +20,18 @@ def _rows(spark):
     return spark.createDataFrame(data, "k string, t timestamp, i int, v string")
 
 
+def test_times_in_a_repeated_hour_stay_exact(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = 1762061400  # 2025-11-02 05:30 UTC; New York repeats this hour
+        rows = spark.createDataFrame([("a", first), ("a", first + 3600)], "k string, s long").withColumn("t", F.timestamp_seconds("s"))
+        got = neighbour_in_order(rows, "k", ["t"], ["t"], "previous", partitions=2)
+        assert [r[0] for r in got.where("has_previous").select(F.unix_seconds("previous_t")).collect()] == [first]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_matches_window_lag_and_lead(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
