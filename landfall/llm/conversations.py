@@ -44,8 +44,10 @@ def _chosen_paths(replies: DataFrame, branches: int) -> DataFrame:
     # A parent that isn't there makes a root; replies on a circle have none and never end.
     while 1 << len(steps) <= 2 * size and not steps[-1].where("up is not null").isEmpty():
         above = steps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        joined = steps[-1].join(above, ["tree", "up"], "left")
-        steps.append(stored(joined.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "reply-steps"))
+        # Replies that have reached their root stay as they are; only the others take part.
+        joined = steps[-1].where("up is not null").join(above, ["tree", "up"], "left")
+        joined = joined.select("tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+        steps.append(stored(steps[-1].where("up is null").unionByName(joined), "reply-steps"))
     best = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
     leaves = steps[-1].where("up is null").join(inner, ["tree", "node"], "left_anti")
     leaves = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
