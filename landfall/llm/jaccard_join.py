@@ -3,8 +3,8 @@
 All sets share one order of shingles, rare ones first, and the join works on cuts through it.
 
 1. *Which documents can have a partner at all?* The 64-bit hash range is cut into fragments,
-   more than two linked sets can differ in, so linked sets agree in at least one whole
-   fragment. Documents that share no fragment with another set leave here.
+   more than two linked sets can differ in, so linked sets agree in a known number of whole
+   fragments. Documents that share fewer with other sets leave here.
 2. *Which pairs?* Two linked sets share a shingle among their rarest ones (prefix filter).
    Per such shingle only the set that has it earliest is paired with all others, so a group
    of n copies costs n pairs, not n squared. Those that turn out linked are one component;
@@ -45,28 +45,33 @@ def size_levels(percent: int) -> list[int]:
     return bounds
 
 
-def fragment_marks(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
-    """Hashes of a set's fragments, for its own size level and those its partners may be in.
+def fragment_marks(shingles: np.ndarray, percent: int, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a set's fragments, and beside each how many of them a linked partner shares.
 
-    Linked sets a, b differ in at most (100-p)/(100+p) * (|a|+|b|) shingles. With more
-    fragments than that (and some spare), one is equal in both and not empty, unless a set
-    has more empty fragments than there are spare ones; then the empty ones count too.
+    They are made for the set's own size level and those its partners may be in. Linked sets
+    a, b differ in at most (100-p)/(100+p) * (|a|+|b|) shingles. All fragments beyond that
+    number, the spare ones and one more, are equal in both; of these only the set's own empty
+    fragments can go unseen. A set with more empty fragments than spare ones shares at least
+    one, if empty fragments count too.
     """
-    n, out = len(shingles), []
+    n, out, needs = len(shingles), [], []
     level = int(np.searchsorted(bounds, n, "right")) - 1
     while 0 <= level < len(bounds) - 1 and bounds[level] * percent <= 100 * n:
         differ = 2 * (bounds[level + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = 2 + differ // 16
+        spare = 2 + differ // 4
         parts = differ + 1 + spare
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         keys, sums = part[starts], np.add.reduceat(mix(shingles), starts)
-        if parts - len(keys) > spare:
+        need = 1 + spare - (parts - len(keys))
+        if need < 1:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), keys)
             keys, sums = np.concatenate([keys, empty]), np.concatenate([sums, np.zeros(len(empty), np.uint64)])
+            need = 1
         out.append(mix(sums + mix(keys + np.uint64(level << 40))))
+        needs.append(np.full(len(keys), need, np.int32))
         level += 1
-    return np.concatenate(out) if out else shingles[:0]
+    return (np.concatenate(out), np.concatenate(needs)) if out else (shingles[:0], np.empty(0, np.int32))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
@@ -118,24 +123,31 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Short forms of the sets that share a fragment with a different set."""
+    """Short forms of the sets that share as many fragments with different sets as a link needs."""
 
     def run(batches):
         bounds = size_levels(percent)
 
         def make(held):
-            marks = [fragment_marks(s, percent, bounds) for s in held]
+            marks, needs = zip(*(fragment_marks(s, percent, bounds) for s in held))
             owners = np.array([int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "little") for s in held], np.uint64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.repeat(owners, [len(m) for m in marks]).view(np.int64))], ["mark", "s"]
+                [
+                    pa.array(np.concatenate(marks).view(np.int64)),
+                    pa.array(np.repeat(owners, [len(m) for m in marks]).view(np.int64)),
+                    pa.array(np.concatenate(needs)),
+                ],
+                ["mark", "s", "need"],
             )
 
         return _batches((s for _, _, s in _sets(batches, width)), make)
 
     order = Window.partitionBy("mark").orderBy("s")
-    marks = docs.mapInArrow(run, "mark long, s long")
+    marks = docs.mapInArrow(run, "mark long, s long, need int")
     others = (F.lag("s").over(order) != F.col("s")) | (F.lead("s").over(order) != F.col("s"))
-    return marks.select("s", others.alias("shared")).where("shared").select("s").distinct()
+    shared = marks.select("s", "need", others.alias("shared")).where("shared")
+    # Size levels of a set that need the same number are counted together: more pass, none is lost.
+    return shared.groupBy("s", "need").count().where("count >= need").select("s").distinct()
 
 
 def _fragments(docs: DataFrame, text_column: str, width: int) -> DataFrame:

@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
-from landfall.llm.jaccard_join import jaccard_components
+from landfall.llm.jaccard_join import fragment_marks, jaccard_components, size_levels
 from tests.conftest import data_root
 
 
@@ -66,3 +67,20 @@ def test_tables(spark, folder):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     result = jaccard_components(docs, width=3, percent=90)
     assert sorted((tuple(r) for r in result.collect()), key=repr) == brute(rows, 3, 90)
+
+
+def test_linked_sets_share_the_fragments_they_need():
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        bounds = size_levels(percent)
+        for n in [*range(bounds[0], 60), 200, 1500]:
+            a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+            gone = rng.integers(0, n * (100 - percent) // 100 + 1)
+            new = rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+            b = np.sort(rng.permutation(a)[gone:])
+            while 100 * len(b[np.isin(b, a)]) >= percent * (len(a) + 1 + (~np.isin(b, a)).sum()) and len(new):
+                b, new = np.union1d(b, new[:1]), new[1:]
+            for x, y in ((a, b), (b, a)):
+                marks, needs = fragment_marks(x, percent, bounds)
+                both = np.isin(marks, fragment_marks(y, percent, bounds)[0])
+                assert any((both & (needs == need)).sum() >= need for need in set(needs.tolist())), (percent, n)
