@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime, timezone
 
+from landfall.operators import requests
 from landfall.plans import reports
 from tests.conftest import duck
 
@@ -70,3 +72,17 @@ def test_nat_sample_is_real_rows_without_repeats(spark, tables_dir):
         got[k] = got.get(k, 0) + 1
     for k, c in got.items():
         assert k in counts and c <= counts[k]
+    rows, sampled = sum(counts.values()), sum(got.values())
+    assert sampled > 0 and abs(sampled - 0.01 * rows) <= 5 * math.sqrt(0.01 * rows)
+
+
+def test_latency_percentiles_by_rank(spark):
+    days = {date(2026, 5, 1): 999, date(2026, 5, 2): 40}
+    rows = [(datetime(d.year, d.month, d.day, 12, tzinfo=timezone.utc), 3 * i) for d, n in days.items() for i in range(1, n + 1)]
+    fetches = spark.createDataFrame(rows, "requested_at timestamp, elapsed_ms int")
+    got = {r.day: r for r in requests.fetch_latency_percentiles(fetches).collect()}
+    assert set(got) == set(days)
+    for day, n in days.items():
+        assert got[day].requests == n
+        assert abs(got[day].p50_ms / 3 - 0.5 * n) <= 0.01 * n + 1
+        assert abs(got[day].p95_ms / 3 - 0.95 * n) <= 0.01 * n + 1
