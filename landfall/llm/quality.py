@@ -1,13 +1,17 @@
 """Quality rules whose strictness depends on the host a document comes from.
 
-Every document is measured. A host whose documents break rules far too often is unreliable,
-and there one broken rule is enough to reject a document. Elsewhere only the hard rules
-reject. A host with few documents says little about itself, so its failure rate is drawn
-towards the rate of all hosts by a beta prior that is fitted to them.
+Every document is measured. A broken hard rule rejects it anywhere. For the soft rules, two
+things count together: how often the documents of its host break rules, and how far this one
+does. Where failures are common a small breach is enough; on a reliable host it takes a large
+one. A host with few documents says little about itself, so its failure rate is drawn towards
+the rate of all hosts by a beta prior that is fitted to them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +22,9 @@ from landfall.session import stored
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 _CONTINUATION = bytes(range(0x80, 0xC0))
+#: A document that is x times over a soft limit has x ** BREACH_POWER times the odds of its host.
+#: With 1, heavy breaches pass on usual hosts; more than 2 finds hardly more, but is harder on slight ones.
+BREACH_POWER = 2
 
 
 def measure_text(text: bytes) -> tuple[int, ...]:
@@ -85,6 +92,18 @@ def breaks_soft_rule(m: str) -> Column:
     )
 
 
+def soft_breach(m: str) -> Column:
+    """How many times over the limits of the soft rules a text is, 1 if over none; several
+    broken rules multiply."""
+    n, chars = F.greatest(f"{m}.n_words", F.lit(1)), F.greatest(f"{m}.word_chars", F.lit(1))
+    over = [
+        100 * F.col(f"{m}.n_symbols") / (10 * n),
+        100 * F.col(f"{m}.n_dup_lines") / (30 * F.greatest(f"{m}.n_lines", F.lit(1))),
+        F.greatest(3 * n / chars, chars / (12 * n)),
+    ]
+    return reduce(mul, (F.greatest(x, F.lit(1.0)) for x in over))
+
+
 def host_rates(rows: DataFrame, host_column: str, m: str) -> DataFrame:
     """(host, n, failed, rate): documents per host that break any rule, and the posterior
     mean of the failure rate. Prior: beta, by the moments of the hosts' own rates."""
@@ -105,8 +124,10 @@ def quality_verdicts(
     """The columns ``keep`` (default: all) of every row of ``docs`` and a struct ``name``:
     the MEASURES, ``hard`` (a hard rule is broken), ``host_rate`` and ``kept``.
 
-    A document is kept if it breaks no hard rule and, where its host's rate is over
-    ``max_rate``, no soft rule either. Clean documents stay whatever their host.
+    A document is kept if it breaks no hard rule and its soft breaches are small enough for
+    its host. Where the host's rate is over ``max_rate``, any breach is too much; below, the
+    odds of the rate times the breach (see ``soft_breach``, BREACH_POWER) must not be over the
+    odds of ``max_rate``. Clean documents stay whatever their host.
 
     NULL and blank texts have no words and break a hard rule. Rows without a host share one
     rate. Repeated rows are counted and judged as often as they occur. ``name`` must not be
@@ -119,8 +140,10 @@ def quality_verdicts(
     rows = measured(docs, text_column, list(dict.fromkeys([*keep, host_column])), name)
     rows = rows.join(rates, F.col(host_column).eqNullSafe(F.col(f"{name}_host")), "left")
     hard, rate = breaks_hard_rule(name), F.col(f"{name}_rate")
+    # Odds compared without a division, so that rates of 0 and 1 are fine.
+    likely = rate * F.pow(soft_breach(name), F.lit(BREACH_POWER)) * (1 - max_rate) > max_rate * (1 - rate)
     verdict = F.struct(
         f"{name}.*", hard.alias("hard"), rate.alias("host_rate"),
-        (~hard & ~((rate > max_rate) & breaks_soft_rule(name))).alias("kept"),
+        (~hard & ~(likely & breaks_soft_rule(name))).alias("kept"),
     )
     return rows.select(*keep, verdict.alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -12,6 +13,7 @@ from landfall.llm import queries
 from landfall.llm.decontamination import benchmark_matches
 from landfall.llm.licenses import TemplateAutomaton, license_matches
 from landfall.llm.quality import host_rates, measured, quality_verdicts
+from tests.conftest import data_root
 from tests.llm.conftest import sorted_rows
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -122,3 +124,24 @@ def test_unreliable_hosts_lose_only_documents_that_break_a_rule(spark):
     rates = {r.host: r.rate for r in host_rates(measured(docs, "text", ["source"], "m"), "source", "m").collect()}
     assert rates["bad"] > 0.8 > rates["few"] > rates["good"]
     assert quality_verdicts(docs.limit(0)).count() == 0
+
+
+def test_kept_documents_agree_with_held_out_quality_labels(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null and crc32(cast(doc_id as string)) % 3 = 1")
+    judged = queries.judged_documents(spark, folder).where("not base_failed").join(labels, "doc_id")
+    found = Counter((r.quality, r.kept) for r in judged.select("quality", "kept").collect())
+    assert found[(1, True)] > 900 and found[(1, False)] == 0
+    assert found[(0, False)] > 50 and found[(0, True)] <= 0.05 * found[(0, False)]
+
+
+def test_breaches_weigh_more_on_worse_hosts(spark):
+    clean = " ".join(f"word{i}" for i in range(100))
+    # Made-up texts with 15 and 40 symbols in 100 words.
+    slight, heavy = clean + "#" * 15, clean + "#" * 40
+    hosts = {"fine": 1, "fair": 20, "poor": 45}
+    rows = [(h, t) for h, n in hosts.items() for t in [slight, heavy] + ["short"] * n + [clean] * (98 - n)]
+    docs = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id int, text string, source string")
+    got = quality_verdicts(docs).where("quality.kept").collect()
+    assert {(r.source, r.text == heavy) for r in got if r.text in (slight, heavy)} == {("fine", False), ("fine", True), ("fair", False)}
+    assert sum(r.text == clean for r in got) == 3 * 98 - sum(hosts.values())
