@@ -35,6 +35,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality_verdicts(docs, name=name).where(F.col(f"{name}.kept")).select(*docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` and a column that tells documents apart by id and text, as ids can be missing or
+    repeated. Keys order by id, those without one last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn(unused(docs, "key"), key)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents joined by near-duplicate texts, keep the one with the smallest id.
 
@@ -53,10 +60,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = benchmark_matches(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    dropped = stored(found.where("n_hit > 0").select("doc_id").distinct(), "dropped-ids")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Clean rows stay, also if they share their id, or the lack of one, with a dropped document.
+    """
+    docs, columns, key = with_key(docs), docs.columns, unused(docs, "key")
+    found = benchmark_matches(docs.select(key, "text"), read_table(spark, tables_dir, "benchmark"), id_column=key)
+    dropped = stored(found.where("n_hit > 0").select(key).distinct(), "dropped-documents")
+    return docs.join(dropped, key, "left_anti").select(*columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
