@@ -45,18 +45,20 @@ def with_key(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents joined by near-duplicate texts, keep the one with the smallest id.
 
-    Rows without an id can't be told apart by it and stay; of rows that repeat an id of the
-    same group, one stays.
+    One without an id stays only if its whole group has none. Rows that repeat both id and text
+    are one document; rows that share just the id are judged each by its own text.
     """
-    groups = stored(jaccard_components(docs.select("doc_id", "text")), "near-duplicate-groups")
-    # Stored, so that Spark sees when the ids are few enough to broadcast and texts stay put.
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "dropped-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    docs, columns, key = with_key(docs), docs.columns, unused(docs, "key")
+    groups = stored(jaccard_components(docs.select(key, "text"), id_column=key), "near-duplicate-groups")
+    # Stored, so that Spark sees when the keys are few enough to broadcast and texts stay put.
+    dropped = stored(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "dropped-documents")
+    kept = docs.join(dropped, key, "left_anti")
+    repeated = groups.where(F.col(key) == F.col("component_id")).groupBy(key).count().where("count > 1").select(key)
+    repeated = stored(repeated, "repeated-documents")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+        return kept.select(*columns)
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").select(*columns).unionByName(once.select(*columns))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,3 +22,21 @@ def test_decontamination_keeps_clean_rows_with_the_same_id_or_none(spark, tmp_pa
     docs = spark.createDataFrame([*clean, (None, dirty), ("x", dirty), ("z", dirty)], "doc_id string, text string")
     got = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
     assert got.columns == docs.columns and texts(got) == Counter(clean)
+
+
+def test_near_copies_are_judged_by_their_own_text(spark, tmp_path):
+    rows = [
+        ("a", words("a")), ("b", words("a") + " more"),  # near copies: the smaller id stays
+        ("b", words("b")),  # another text under the id of a dropped one
+        ("c", words("c")), ("c", words("d")),  # two texts, one id
+        (None, words("e")), (None, words("e") + " more"), (None, words("e")),  # a group without ids
+        (None, words("f")), ("f", words("f") + " more"),  # the one with an id stays
+        ("g", words("g")), ("g", words("g")),
+        (None, words("h")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    kept = texts(got)
+    unnamed = [(i, t) for i, t in kept if i is None and t.startswith("e0")]
+    assert got.columns == docs.columns and len(unnamed) == 1
+    assert kept == Counter([rows[0], rows[2], rows[3], rows[4], unnamed[0], rows[9], rows[10], rows[12]])
