@@ -29,8 +29,6 @@ STEMS = (4, 5, 6)
 PRIOR = 3.0
 #: What every word costs: only log-odds above it add to a passage.
 COST = 2.0
-#: Most word forms and stems the model keeps, those seen in the most toxic texts first.
-MODEL_SIZE = 200_000
 #: About how many labelled texts the model learns from. With more labels, a hash of the ids picks
 #: them, so labels can always be sent to the texts and no text is shuffled.
 MOST_LABELS = 200_000
@@ -93,14 +91,17 @@ def _forms(word: str) -> list[str]:
 
 def _model(words: DataFrame, odds: float) -> dict[str, tuple[float, float]]:
     """Counts of the word forms that matter: all of those that share their first letters with
-    a form that speaks for toxicity. All other words score 0 log-odds."""
+    a form that speaks for toxicity. All other words score 0 log-odds.
+
+    No such form is left out, as a rare clean word would then count as toxic as its stem. The
+    model's size follows the words of the labelled texts, whose number is bounded."""
     stems = [F.when(F.length("word") > k, F.substring("word", 1, k)) for k in STEMS]
     form = F.explode(F.array_compact(F.array(*stems, F.concat("word", F.lit(" ")))))
     forms = words.select(form.alias("form"), F.substring("word", 1, STEMS[0]).alias("root"), "toxic", "clean")
     forms = stored(forms.groupBy("form", "root").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-forms")
     speaks = (F.col("toxic") > 1) & (F.log(F.col("toxic") / (F.col("clean") + F.lit(0.1))) - math.log(odds) > COST)
     kept = forms.join(forms.where(speaks).select("root").distinct(), "root", "left_semi")
-    rows = kept.orderBy(F.desc("toxic"), F.desc("clean"), "form").limit(MODEL_SIZE).select("form", "toxic", "clean").toArrow()
+    rows = kept.select("form", "toxic", "clean").toArrow()
     return dict(zip(rows["form"].to_pylist(), zip(rows["toxic"].to_pylist(), rows["clean"].to_pylist())))
 
 

@@ -4,8 +4,10 @@ import os
 import random
 import zlib
 
+from pyspark.sql import functions as F
+
 from landfall.llm import queries
-from landfall.llm.toxicity import maximal_segments, toxic_passages
+from landfall.llm.toxicity import _model, maximal_segments, toxic_passages, word_score
 from tests.conftest import data_root
 
 
@@ -55,3 +57,12 @@ def test_odd_rows(spark):
     assert toxic_passages(docs.limit(0), labels).count() == 0
     fewer = toxic_passages(docs, labels, most_labels=300).collect()
     assert sum((r.score > 0.5) == bool(r.doc_id is not None and r.doc_id < 480 and r.doc_id % 8 == 0) for r in fewer) > 460
+
+
+def test_rare_clean_words_stay_in_a_large_model(spark):
+    # Made-up words: "grubble" stands for an insult.
+    clean = spark.range(210_000).select(F.concat(F.lit("grubbl"), "id").alias("word"), F.lit(0.0).alias("toxic"), F.lit(1.0).alias("clean"))
+    insult = spark.createDataFrame([("grubble", 1e6, 0.0)], clean.schema)
+    model = _model(clean.unionByName(insult), 1.0)
+    assert all(f"grubbl{i} " in model for i in range(210_000))
+    assert word_score("grubbl7", model, 1.0) < word_score("grubblish", model, 1.0) < word_score("grubble", model, 1.0)
