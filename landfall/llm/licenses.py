@@ -22,12 +22,42 @@ STATEMENTS = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-#: Opening sentences of license texts and notices as published, with their variable parts.
+_GNU = "under the [terms of the] gnu {} general public license [as published by the free software foundation] [either] version {}"
+#: Statements of the GNU licenses, opening sentences of license texts, and notices as published,
+#: with their variable parts.
 TEXTS = [
+    ("gpl-2", _GNU.format("", "2")),
+    ("gpl-3", _GNU.format("", "3")),
+    ("lgpl-2", _GNU.format("library", "2")),
+    ("lgpl-2.1", _GNU.format("lesser", "2 1")),
+    ("lgpl-3", _GNU.format("lesser", "3")),
+    ("agpl-3", _GNU.format("affero", "3")),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] [the software] to deal in the software without restriction"),
     ("bsd-text", "redistribution and use [of this software] in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("apache-2-notice", "licensed under the apache license version 2 0 [the license] you may not use this <2> except in compliance with the license"),
-    ("gpl-notice", "you can redistribute it and or modify it under the terms of the gnu [lesser] [affero] general public license as published by the free software foundation either version <1> of the license or at your option any later version"),
+    ("gpl-notice", "you can redistribute it and or modify it under the terms of the gnu [lesser] [library] [affero] general public license as published by the free software foundation either version <2> of the license or at your option any later version"),
+]
+_BSD = (
+    "redistribution and use [of this software] in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "<1> redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "<1> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution "
+    "{}this software is provided by <12> as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed "
+    "in no event shall <12> be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+#: Whole license texts: a changed or missing clause leaves just the label of the opening sentence.
+WHOLE_TEXTS = [
+    ("mit-whole", (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] [the software] to deal in the software without restriction "
+        "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+        "<1> the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the software "
+        "<1> the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement "
+        "in no event shall <12> be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software"
+    )),
+    ("bsd-2-whole", _BSD.format("")),
+    ("bsd-3-whole", _BSD.format(
+        "<1> neither the name of <12> nor the names of <3> contributors may be used to endorse or promote products derived from this software without specific prior written permission "
+    )),
 ]
 
 
@@ -88,7 +118,7 @@ def license_matches(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
 
     def run(batches):
-        machines = [(label, TemplateAutomaton(t)) for label, t in STATEMENTS + TEXTS]
+        machines = [(label, TemplateAutomaton(t)) for label, t in STATEMENTS + TEXTS + WHOLE_TEXTS]
         openers: dict[bytes, list] = {}
         for label, machine in machines:
             for word in machine.first:

@@ -145,3 +145,25 @@ def test_breaches_weigh_more_on_worse_hosts(spark):
     got = quality_verdicts(docs).where("quality.kept").collect()
     assert {(r.source, r.text == heavy) for r in got if r.text in (slight, heavy)} == {("fine", False), ("fine", True), ("fair", False)}
     assert sum(r.text == clean for r in got) == 3 * 98 - sum(hosts.values())
+
+
+def test_gnu_statements_and_whole_license_texts(spark):
+    notice = "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    lines = bsd.split("\n")
+    want = [
+        ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3"]),
+        ("under the GNU Affero General Public License version 3", ["agpl-3"]),
+        (notice, ["gpl-notice", "lgpl-2.1"]),
+        (mit, ["mit-text", "mit-whole"]), (mit.replace("sublicense, ", ""), ["mit-text"]),
+        (bsd, ["bsd-3-whole", "bsd-text"]), ("\n".join(lines[:3] + lines[4:]), ["bsd-2-whole", "bsd-text"]), ("\n".join(lines[:2] + lines[3:]), ["bsd-text"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(want)], "doc_id int, text string")
+    assert {r.doc_id: r["labels"] for r in license_matches(docs).collect()} == {i: labels for i, (_, labels) in enumerate(want)}
