@@ -12,12 +12,15 @@ from landfall.llm.conversations import formatted_paths, read_loss, read_turns
 from landfall.llm.decontamination import benchmark_matches
 from landfall.llm.jaccard_join import jaccard_components
 from landfall.llm.licenses import STATEMENTS, license_matches
+from landfall.llm.line_runs import without_repeated_lines
 from landfall.llm.packing import packed_sequences
 from landfall.llm.quality import quality_verdicts
+from landfall.llm.resampling import resampled
 from landfall.llm.secrets import with_secret_spans
 from landfall.llm.tokens import token_counts
 from landfall.llm.toxicity import toxic_passages
 from landfall.llm.wavelet import read_shards, write_shards
+from landfall.llm.whitening import on_grid, usable, whitened_vectors
 from landfall.session import work_dir
 from landfall.sources.tables import read_table
 
@@ -129,3 +132,25 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 uncorrelated components of every usable embedding, one row for each."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    found = whitened_vectors(vectors.select("vec_id", on_grid(F.col("embedding")).alias("embedding")))
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
+    return found.select("vec_id", "n", "deviation", "identity_error", pairs).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand in three documents or more."""
+    found = without_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their wording is like the benchmark's."""
+    drawn = resampled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
