@@ -1,8 +1,9 @@
-"""Decode raw API envelopes: parse, validate, explode and type person records.
+"""Decode raw API envelopes: validate, explode and type person records.
 
-An envelope is one stored API response (``object_key``, ``body``). Its body is parsed
-once into a VARIANT; validation looks at every element of ``results`` inside the row, so
-deciding whether an object may be loaded needs no shuffle and no second pass.
+An envelope is one stored API response (``object_key``, ``body``). One reading of its body
+against the person schema yields all typed records and shows whether every value fits, so a
+valid object needs no second look, no shuffle and no limit on its size. Only objects that don't
+fit are taken apart record by record to find out why.
 """
 
 from __future__ import annotations
@@ -20,10 +21,42 @@ REASONS = ["empty_body", "broken_json", "no_results", "null_record", "type_misma
 _VIOLATION = "struct<path: string, found_kind: string>"
 
 
-def parse_envelopes(envelopes: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_v`` (the parsed body) and ``_results`` (its results array, NULL unless an array)."""
-    v = J.parse_body(F.col(body_col))
-    return envelopes.withColumn("_v", v).withColumn("_results", J.results_array(F.col("_v")))
+def _plain(record: Column, schema: T.StructType) -> Column:
+    """A typed record with the numbers in its text fields as they were written."""
+    fields = []
+    for f in schema.fields:
+        value = record[f.name]
+        if isinstance(f.dataType, T.StructType):
+            value = F.when(value.isNotNull(), _plain(value, f.dataType))
+        elif isinstance(f.dataType, T.StringType):
+            value = J.unmark(value)
+        fields.append(value.alias(f.name))
+    return F.struct(*fields)
+
+
+def _plain_records(records: Column, text: Column, schema: T.StructType) -> Column:
+    return F.when(J.has_marks(text), F.transform(records, lambda r: F.when(r.isNotNull(), _plain(r, schema)))).otherwise(records)
+
+
+def with_records(envelopes: DataFrame, body_col: str = "body", schema: T.StructType = contract.PERSON_SCHEMA) -> DataFrame:
+    """Add ``_records``, the typed records of a valid envelope; NULL when it is not valid.
+
+    Missing keys and JSON null give NULL. String fields take numbers, booleans, objects and
+    arrays as their JSON text. Keys are case-sensitive; of repeated ones the last counts.
+    """
+    item = T.StructType([T.StructField("h", T.StringType()), T.StructField("results", T.ArrayType(schema))])
+    whole = T.StructType([T.StructField("v", T.ArrayType(item)), T.StructField("_corrupt", T.StringType())])
+    text = F.col("_text")
+    around = F.concat(F.lit('{"v":['), J.seal(text), F.lit(","), text, F.lit(","), J.seal(text), F.lit("]}"))
+    v = F.col("_read.v")
+    records = F.get(v, 1)["results"]
+    fits = (
+        F.col("_read._corrupt").isNull() & (F.size(v) == 3)
+        & J.is_seal(F.get(v, 0), text) & J.is_seal(F.get(v, 2), text) & F.forall(records, lambda r: r.isNotNull())
+    )
+    read = envelopes.withColumn("_text", J.mark_fractions(F.col(body_col)))
+    read = read.withColumn("_read", F.from_json(around, whole, J.STRICT))
+    return read.withColumn("_records", F.when(fits, _plain_records(records, text, schema))).drop("_text", "_read")
 
 
 def record_is_bad(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) -> Column:
@@ -73,11 +106,6 @@ def record_violations(
     return F.when(record_is_bad(e, schema), F.filter(F.array(*checks), lambda x: x.isNotNull())).otherwise(empty)
 
 
-def is_record(e: Column) -> Column:
-    """True when a results element is a JSON object."""
-    return J.is_object_at(e, "")
-
-
 def spread(envelopes: DataFrame) -> DataFrame:
     """Spread envelopes over every core when the scan yields fewer splits than cores.
 
@@ -90,40 +118,43 @@ def spread(envelopes: DataFrame) -> DataFrame:
     return envelopes
 
 
-def envelope_reason(body: Column, v: Column, results: Column) -> Column:
-    """First reason that keeps an envelope from loading, NULL when it is valid."""
-    blank = F.coalesce(F.rlike(body, F.lit(r"^\s*$")), F.lit(True))
-    bad_element = F.exists(results, lambda e: ~is_record(e))
-    mismatch = F.exists(results, lambda e: record_is_bad(e))
+def envelope_reason(body: Column, records: Column) -> Column:
+    """First reason that keeps an envelope from loading, NULL when it has ``records``."""
+    objects = J.results_objects(body)
     return (
-        F.when(blank, "empty_body")
-        .when(v.isNull(), "broken_json")
-        .when(results.isNull(), "no_results")
-        .when(bad_element, "null_record")
-        .when(mismatch, "type_mismatch")
+        F.when(records.isNotNull(), None)
+        .when(F.coalesce(F.rlike(body, F.lit(r"^\s*$")), F.lit(True)), "empty_body")
+        .when(~J.is_json(body), "broken_json")
+        .when(objects.isNull(), "no_results")
+        .when(F.exists(objects, lambda is_object: ~is_object), "null_record")
+        .otherwise("type_mismatch")
     )
 
 
+def with_validity(envelopes: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add ``_records`` (see ``with_records``) and ``reason``, NULL when the envelope is valid."""
+    return with_records(envelopes, body_col).withColumn("reason", envelope_reason(F.col(body_col), F.col("_records")))
+
+
 def validate_envelopes(envelopes: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per envelope: ``object_key, valid, reason`` (reason NULL when valid)."""
-    parsed = parse_envelopes(envelopes, body_col)
-    reason = envelope_reason(F.col(body_col), F.col("_v"), F.col("_results"))
-    return parsed.select("object_key", reason.isNull().alias("valid"), reason.alias("reason"))
+    return with_validity(envelopes, body_col).select("object_key", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def with_validity(envelopes: DataFrame, body_col: str = "body") -> DataFrame:
-    """Parsed envelopes with ``reason`` attached; keeps every input column."""
-    parsed = parse_envelopes(envelopes, body_col)
-    return parsed.withColumn("reason", envelope_reason(F.col(body_col), F.col("_v"), F.col("_results")))
-
+def valid_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed records of valid envelopes only, with ``object_key, pos`` and any ``keep`` columns."""
+    keep = ["object_key", *[k for k in (keep or []) if k != "object_key"]]
+    records = with_records(envelopes).select(*keep, F.posexplode("_records").alias("pos", "_p"))
+    return records.select(*keep, "pos", "_p.*")
 
-def explode_elements(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per results element: ``keep`` columns, ``pos`` (from 0) and ``_e`` (variant).
 
-    Envelopes without a results array produce no rows; callers count them beforehand.
-    """
-    keep = keep or ["object_key"]
-    return parsed.select(*keep, F.posexplode("_results").alias("pos", "_e"))
+def explode_elements(envelopes: DataFrame, keep: list[str] | None = None, body_col: str = "body") -> DataFrame:
+    """One row per results element of any body that is JSON: ``keep`` columns, ``pos`` (from 0),
+    ``text`` (its JSON text, NULL for null) and ``is_object``."""
+    keep, body = keep or ["object_key"], F.col(body_col)
+    texts = F.when(J.is_json(body), J.results_texts(body))
+    arrays = envelopes.select(*keep, texts.alias("text"), J.results_objects(body).alias("is_object"))
+    return arrays.select(*keep, F.posexplode(F.arrays_zip("text", "is_object")).alias("pos", "_e")).select(*keep, "pos", "_e.*")
 
 
 def explode_results(envelopes: DataFrame, rejected: Observation | None = None) -> DataFrame:
@@ -132,62 +163,40 @@ def explode_results(envelopes: DataFrame, rejected: Observation | None = None) -
     Bodies that are empty, broken, not objects or lack a results array give no rows; their
     number is recorded in ``rejected`` (metric ``rejected``) when the result is computed.
     """
-    parsed = parse_envelopes(envelopes)
     if rejected is not None:
-        parsed = parsed.observe(
-            rejected,
-            F.count_if(F.col("_results").isNull()).alias("rejected"),
-            F.count(F.lit(1)).alias("bodies"),
+        usable = J.is_json(F.col("body")) & J.results_objects(F.col("body")).isNotNull()
+        envelopes = envelopes.withColumn("_usable", usable).observe(
+            rejected, F.count_if(~F.col("_usable")).alias("rejected"), F.count(F.lit(1)).alias("bodies")
         )
-    return explode_elements(parsed).select(
-        "object_key",
-        F.col("pos").cast("int").alias("pos"),
-        J.string_at(F.col("_e"), "email").alias("email"),
-        F.coalesce(J.json_kind(F.col("_e")) == "null", F.lit(False)).alias("is_null"),
-    )
+    elements = explode_elements(envelopes.withColumn("_text", J.mark_fractions(F.col("body"))), body_col="_text")
+    email = F.from_json(F.when(F.col("is_object"), F.col("text")), "email string", J.STRICT)["email"]
+    return elements.select("object_key", "pos", J.unmark(email).alias("email"), F.col("text").isNull().alias("is_null"))
 
 
-def _typed_value(e: Column, schema: T.StructType, prefix: str = "") -> list[Column]:
-    fields = []
-    for field in schema.fields:
-        path = prefix + field.name
-        if isinstance(field.dataType, T.StructType):
-            inner = F.struct(*_typed_value(e, field.dataType, path + "."))
-            col = F.when(J.is_object_at(e, path), inner)
-        elif isinstance(field.dataType, T.IntegerType):
-            col = J.int32_at(e, path)
-        else:
-            col = J.string_at(e, path).cast(field.dataType)
-        fields.append(col.alias(field.name))
-    return fields
-
-
-def typed_person(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) -> Column:
-    """Typed person struct from one results element, shaped like ``schema``.
-
-    Missing keys and JSON null give NULL, a struct that is not an object gives a NULL
-    struct, an integer field that is not a fitting integer gives NULL, and any scalar or
-    object in a string field gives its JSON text. Keys are case-sensitive.
-    """
-    return F.when(is_record(e), F.struct(*_typed_value(e, schema)))
-
-
-def type_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def type_records(envelopes: DataFrame, keep: list[str] | None = None, schema: T.StructType = contract.PERSON_SCHEMA) -> DataFrame:
     """Typed records of every envelope with a results array.
 
     Columns: ``keep`` (default ``object_key``), ``pos``, the person fields of the contract
-    at top level, and ``corrupt`` (the element is not an object or breaks the schema).
+    at top level, ``is_object`` and ``corrupt`` (the element is not an object or breaks the
+    schema). Integer fields that hold anything but a 32-bit integer, and struct fields that
+    hold anything but an object, are NULL.
     """
     keep = keep or ["object_key"]
-    elements = explode_elements(parse_envelopes(envelopes), keep)
-    person = typed_person(F.col("_e"))
-    corrupt = ~is_record(F.col("_e")) | record_is_bad(F.col("_e"))
-    return elements.select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        person.alias("_p"),
-        corrupt.alias("corrupt"),
-    ).select(*keep, "pos", "_p.*", "corrupt")
+    # Elements of valid envelopes are typed already, those of others are read one by one.
+    rest = F.when(F.col("_records").isNull(), J.mark_fractions(F.col("body")))
+    texts = F.when(J.is_json(F.col("_rest")), J.results_texts(F.col("_rest")))
+    read = with_records(envelopes).withColumn("_rest", rest)
+    read = read.select(*keep, "_records", texts.alias("text"), J.results_objects(F.col("_rest")).alias("is_object"))
+    good = F.transform("_records", lambda r: F.struct(r.alias("p"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_object")))
+    others = F.transform(
+        F.arrays_zip("text", "is_object"), lambda e: F.struct(F.lit(None).cast(schema).alias("p"), e["text"].alias("text"), e["is_object"].alias("is_object"))
+    )
+    one = read.select(*keep, F.posexplode(F.coalesce(good, others)).alias("pos", "_e")).select(*keep, "pos", "_e.*")
+    flagged = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
+    one = one.withColumn("_read", F.from_json(F.when(F.col("is_object"), F.col("text")), flagged, J.STRICT))
+    person = F.coalesce("p", F.when(F.col("_read").isNotNull(), _plain(F.col("_read"), schema)))
+    corrupt = ~F.col("is_object") | F.col("_read._corrupt").isNotNull()
+    return one.select(*keep, "pos", person.alias("_p"), "is_object", corrupt.alias("corrupt")).select(*keep, "pos", "_p.*", "is_object", "corrupt")
 
 
 def apply_schema(envelopes: DataFrame) -> DataFrame:
@@ -210,10 +219,9 @@ def field_type_violations(envelopes: DataFrame) -> DataFrame:
 
     Elements that are not objects are not field violations (they are null records).
     """
-    elements = explode_elements(parse_envelopes(envelopes))
-    found = elements.where(is_record(F.col("_e")) & record_is_bad(F.col("_e"))).select(
-        "object_key", F.explode(record_violations(F.col("_e"))).alias("x")
-    )
+    invalid = with_records(envelopes).withColumn("_rest", F.when(F.col("_records").isNull(), F.col("body")))
+    elements = explode_elements(invalid, body_col="_rest").where("is_object").withColumn("_e", F.try_parse_json("text"))
+    found = elements.select("object_key", F.explode(record_violations(F.col("_e"))).alias("x"))
     return found.groupBy(F.col("x.path").alias("path"), F.col("x.found_kind").alias("found_kind")).agg(
         F.count(F.lit(1)).alias("violations"),
         F.count_distinct("object_key").alias("objects"),
@@ -248,10 +256,8 @@ def undeclared_keys(e: Column, schema: T.StructType = contract.PERSON_SCHEMA) ->
 
 def schema_drift_keys(envelopes: DataFrame) -> DataFrame:
     """Undeclared keys in raw records: ``path, records, objects``."""
-    elements = explode_elements(parse_envelopes(envelopes))
-    found = elements.where(is_record(F.col("_e"))).select(
-        "object_key", "pos", F.explode(F.array_distinct(undeclared_keys(F.col("_e")))).alias("path")
-    )
+    elements = explode_elements(envelopes).where("is_object").withColumn("_e", F.try_parse_json("text"))
+    found = elements.select("object_key", "pos", F.explode(F.array_distinct(undeclared_keys(F.col("_e")))).alias("path"))
     return found.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("object_key").alias("objects"),
@@ -264,16 +270,11 @@ def results_lengths(envelopes: DataFrame) -> DataFrame:
     ``declared`` is the integer at ``info.results``; it and ``results_len`` are NULL when
     absent or of another kind.
     """
-    parsed = parse_envelopes(envelopes)
-    declared_v = J.at(F.col("_v"), "info.results")
-    declared = F.when(J.is_int32(declared_v), F.try_variant_get(declared_v, "$", "int"))
-    results_len = F.size(F.col("_results"))
-    return parsed.where(J.json_kind(F.col("_v")) == "object").select(
+    body = F.col("body")
+    counted = envelopes.where(F.rlike(body, F.lit(r"^\s*\{")) & J.is_json(body)).select(
         "object_key",
-        F.when(F.col("_results").isNotNull(), results_len).cast("int").alias("results_len"),
-        declared.alias("declared"),
-        F.coalesce(
-            F.col("_results").isNotNull() & declared.isNotNull() & (results_len == declared),
-            F.lit(False),
-        ).alias("matches"),
+        F.size(J.results_objects(body)).alias("results_len"),
+        F.from_json(body, "struct<info:struct<results:int>>", J.STRICT)["info"]["results"].alias("declared"),
     )
+    same = F.coalesce(F.col("results_len") == F.col("declared"), F.lit(False))
+    return counted.withColumn("matches", same)

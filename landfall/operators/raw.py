@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions import json as J
 from landfall.functions.text import batch_id_of
-from landfall.operators.decode import parse_envelopes
 
 
 def raw_zone_inventory(envelopes: DataFrame) -> DataFrame:
     """Per batch date: objects, UTF-8 bytes, records in results arrays, unparsable bodies."""
-    parsed = parse_envelopes(envelopes)
+    body = F.col("body")
+    parsed = envelopes.withColumn("_json", J.is_json(body)).withColumn("_n", F.when(F.col("_json"), F.size(J.results_objects(body))))
     return parsed.groupBy(batch_id_of(F.col("landed_at")).alias("batch_id")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum(F.octet_length("body")).cast("long").alias("bytes"),
-        F.coalesce(F.sum(F.when(F.col("_results").isNotNull(), F.size("_results"))).cast("long"), F.lit(0).cast("long")).alias("records"),
-        F.count_if(F.col("_v").isNull()).alias("unparsable"),
+        F.coalesce(F.sum("_n"), F.lit(0).cast("long")).alias("records"),
+        F.count_if(~F.col("_json")).alias("unparsable"),
     )
 
 

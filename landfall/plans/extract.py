@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions import json as J
 from landfall.functions.text import batch_id_of
 from landfall.session import work_dir
 from landfall.sources import api, raw_zone
@@ -103,17 +102,12 @@ def live_ingest(
 def land_and_verify(spark: SparkSession, objects: DataFrame, zone_root: str) -> DataFrame:
     """Land objects and prove they read back: per batch, objects landed and intact.
 
-    A read-back body is intact when it parses to the same JSON value as the original, or
-    equals it exactly when the original does not parse. Both sides are reduced to a digest
-    of that canonical form before the join, so bodies are never shuffled.
+    The zone keeps texts as they are, so an intact body reads back character by character.
+    Both sides are reduced to a digest before the join, so bodies are never shuffled.
     """
 
     def digest(body: Column) -> Column:
-        v = J.parse_body(body)
-        canonical = F.when(v.isNotNull(), F.concat(F.lit("json:"), F.to_json(v))).otherwise(
-            F.concat(F.lit("text:"), body)
-        )
-        return F.sha2(canonical.cast("binary"), 256)
+        return F.sha2(body.cast("binary"), 256)
 
     objects = objects.withColumn("batch_id", batch_id_of(F.col("landed_at")))
     raw_zone.land(objects, zone_root)

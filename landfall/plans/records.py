@@ -23,25 +23,13 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PERSON_RECORDS)
 
 
-def valid_records(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed records of valid envelopes only, with ``object_key, pos`` and any ``keep`` columns."""
-    keep = ["object_key", *[k for k in (keep or []) if k != "object_key"]]
-    checked = decode.with_validity(envelopes).where(F.col("reason").isNull())
-    elements = decode.explode_elements(checked, keep)
-    return elements.select(
-        *keep, F.col("pos").cast("int").alias("pos"), decode.typed_person(F.col("_e")).alias("_p")
-    ).select(*keep, "pos", "_p.*")
-
-
 def first_loadable_object(envelopes: DataFrame) -> DataFrame:
     """One-row frame with the default object of ``batch_users``.
 
     The valid object holding at least one record with the earliest ``landed_at``, ties
     going to the smaller ``object_key``. A single min-aggregate, combined map-side.
     """
-    checked = decode.with_validity(envelopes).where(
-        F.col("reason").isNull() & (F.size("_results") > 0)
-    )
+    checked = decode.with_records(envelopes).where(F.size("_records") > 0)
     return checked.agg(F.min(F.struct("landed_at", "object_key")).alias("k")).select(
         F.col("k.object_key").alias("object_key")
     ).where(F.col("object_key").isNotNull())
@@ -53,7 +41,7 @@ def users_of_object(envelopes: DataFrame, object_key: str | None = None) -> Data
         chosen = envelopes.join(F.broadcast(first_loadable_object(envelopes)), "object_key")
     else:
         chosen = envelopes.where(F.col("object_key") == object_key)
-    typed = valid_records(chosen)
+    typed = decode.valid_records(chosen)
     return project.project_users(typed, keep=["pos"]).orderBy("pos")
 
 

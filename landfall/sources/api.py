@@ -71,20 +71,13 @@ def fetch(
     return reqs.mapInPandas(call, RESPONSE_SCHEMA).checkpoint(eager=True)
 
 
-def record_count(body: Column) -> Column:
-    """Elements of ``results`` when the body is a JSON object with a results array."""
-    return F.size(J.results_array(J.parse_body(body))).cast("int")
-
-
 def summarize(responses: DataFrame) -> DataFrame:
-    """``request_id, status, error, record_count`` per response."""
-    parsed_results = J.results_array(J.parse_body(F.col("body")))
-    return responses.select(
-        "request_id",
-        "status",
-        "error",
-        F.when(parsed_results.isNotNull(), F.size(parsed_results)).cast("int").alias("record_count"),
-    )
+    """``request_id, status, error, record_count`` per response.
+
+    ``record_count``: elements of ``results`` when the body is a JSON object with such an array.
+    """
+    count = F.when(J.is_json(F.col("body")), F.size(J.results_objects(F.col("body"))))
+    return responses.select("request_id", "status", "error", count.alias("record_count"))
 
 
 def skip_reason(status: Column, body: Column) -> Column:
@@ -92,13 +85,12 @@ def skip_reason(status: Column, body: Column) -> Column:
 
     Landing checks the status and JSON syntax only: a body without results still lands.
     """
-    v = J.parse_body(body)
     return (
         F.when(status.isNull(), "no_connection")
         .when(~status.between(200, 299), "http_status")
         .when(body.isNull(), "no_body")
-        .when(v.isNull(), "not_json")
-        .when(J.json_kind(v) == "null", "json_null")
+        .when(~J.is_json(body), "not_json")
+        .when(F.rlike(body, F.lit(r"^\s*null\s*$")), "json_null")
     )
 
 

@@ -28,6 +28,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("landfall-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -34,6 +34,18 @@ CASES = [
     ("broken", '{"results":[{"gender":', "broken_json"),
     ("blank", "  \n ", "empty_body"),
     ("empty", "", "empty_body"),
+    ("more_text", '{"results":[]} {}', "broken_json"),
+    ("closing_bracket", '{"results":[]}]', "broken_json"),
+    ("two_values", '{"results":[]},{"results":[]}', "broken_json"),
+    ("single_quotes", "{'results':[]}", "broken_json"),
+    ("not_a_number", '{"results":[{"phone":NaN}]}', "broken_json"),
+    ("leading_zero", '{"results":[{"phone":01.5}]}', "broken_json"),
+    ("stray_quote", '{"results":[{"phone":1.5}]}"', "broken_json"),
+    ("object_in_text", '{"results":["{}", "{\\"gender\\":\\"x\\"}"]}', "null_record"),
+    ("text_body", '"{\\"results\\":[]}"', "no_results"),
+    ("repeated_keys", '{"results":null,"results":[{"gender":"a","gender":"b"}]}', None),
+    ("repeated_results", '{"results":[{}],"results":null}', "no_results"),
+    ("exponent_age", '{"results":[{"dob":{"age":1e1}}]}', "type_mismatch"),
     ("pretty", '{\n  "results": [\n    {"gender": "female"}\n  ]\n}', None),
 ]
 
@@ -77,6 +89,27 @@ def test_text_fields_take_any_json_as_text(spark):
     assert row.cell == "[1,2]"
 
 
+def test_numbers_keep_their_digits(spark):
+    # Made-up record with numbers that a number type would round, shorten or overflow.
+    digits = "123456789012345678901234567890123456789012345"
+    record = f'{{"gender":{digits},"email":1.50,"phone":1e400,"cell":{{"a" : -0.10, "b":"1.50 [2.0, "}},"login":{{"username":"a: 1.50,"}},"dob":{{"age":5}}}}'
+    bodies = [("good", f'{{"results":[{record}]}}'), ("bad", f'{{"results":[{record},5]}}')]
+    env = spark.createDataFrame(bodies, "object_key string, body string")
+    row = load.prepare(env)[0].first()
+    assert (row.gender, row.email, row.phone, row.username) == (digits, "1.50", "1e400", "a: 1.50,")
+    assert row.cell == '{"a":-0.10,"b":"1.50 [2.0, "}'
+    typed = decode.apply_schema(env).orderBy("object_key", "pos").collect()
+    assert [(r.object_key, r.email, r.dob_age, r.corrupt) for r in typed] == [("bad", "1.50", 5, False), ("bad", None, None, True), ("good", "1.50", 5, False)]
+    assert [r.email for r in decode.explode_results(env).orderBy("object_key", "pos").collect()] == ["1.50", None, "1.50"]
+
+
+def test_bodies_of_any_size_load(spark):
+    more = F.repeat(F.col("id").cast("string"), 135 << 20)
+    body = F.concat(F.lit('{"results":[{"gender":"x","more":"'), more, F.lit('"}]}'))
+    env = spark.range(5, 6).select(F.lit("big").alias("object_key"), body.alias("body"))
+    assert decode.valid_records(env).select("gender").first().gender == "x"
+
+
 def test_apply_schema_marks_corrupt_records_and_nulls_bad_ints(spark, envelopes):
     got = {
         (r.object_key, r.pos): (r.dob_age, r.corrupt)
@@ -95,7 +128,7 @@ def test_field_violations_name_the_path_and_kind(spark, envelopes):
     got = {(r.path, r.found_kind): r.violations for r in decode.field_type_violations(envelopes).collect()}
     assert got == {
         ("dob.age", "string"): 1,
-        ("dob.age", "number"): 2,
+        ("dob.age", "number"): 3,
         ("name", "string"): 1,
         ("name", "array"): 1,
         ("location.street", "boolean"): 1,
