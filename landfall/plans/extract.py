@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import batch_id_of
 from landfall.session import work_dir
 from landfall.sources import api, raw_zone
+from landfall.sources.objects import Put, put
 from landfall.sources.tables import RAW_ENVELOPES, read_table
 
 log = logging.getLogger("landfall.extract")
@@ -33,21 +34,17 @@ def extract(
     responses: DataFrame,
     zone_root: str,
     landed_at: Column | None = None,
-    partition_by: list[str] | None = None,
     run: int | None = None,
-    on_error: str = "report",
+    write: Put = put,
 ) -> DataFrame:
-    """Land every usable response and report each request's outcome.
+    """Land every usable response as an object of its own and report each request's outcome.
 
     Returns ``request_id, http_status, outcome, landed_key, reason`` where outcome is
-    'landed', 'skipped' or 'failed' and reason says why a request did not land. Objects are
-    grouped by the UTC date of ``landed_at`` (default: the run's start, fixed once) and by
-    ``run`` (default: the start in microseconds), so a run never touches what another one
-    landed. Continuous callers pass the request time and their own ``run``; a replay then
-    lands under the same keys.
-
-    When the zone can't be written, the run ends normally and its responses are reported as
-    failed; ``on_error="raise"`` passes the error on.
+    'landed', 'skipped' or 'failed' and reason says why a request did not land. An object that
+    can't be written fails alone. Objects are grouped by the UTC date of ``landed_at``
+    (default: the run's start, fixed once) and by ``run`` (default: the start in microseconds),
+    so a run never touches what another one landed. Continuous callers pass the request time
+    and their own ``run``; a replay then lands under the same keys.
     """
     # One landing time per run, fixed on the driver: recomputing the output gives the same keys.
     start = dt.datetime.now(dt.timezone.utc)
@@ -59,28 +56,17 @@ def extract(
     judged = responses.select(
         "request_id", "status", "body", reason.alias("reason"), landed_at.alias("landed_at")
     ).withColumn("batch_id", batch_id_of(F.col("landed_at")))
-    judged = judged.withColumn(
-        "object_key", F.when(F.col("reason").isNull(), object_key_for(F.col("request_id"), F.col("batch_id")))
-    )
-    to_land = judged.where(F.col("reason").isNull())
-    to_land = to_land.withColumn("run", F.lit(run).cast("long"))
-    written = True
-    try:
-        raw_zone.land(to_land, zone_root, partition_by or ["batch_id", "run"])
-    except Exception:
-        if on_error == "raise":
-            raise
-        log.exception("landing under %s failed", zone_root)
-        written = False
-    out = judged.select(
+    key = F.when(F.col("reason").isNull(), object_key_for(F.col("request_id"), F.col("batch_id")))
+    written = raw_zone.land_each(judged.withColumn("object_key", key), zone_root, run, write)
+    log.info("extract landed responses under %s", zone_root)
+    failed = F.col("error").isNotNull()
+    return written.select(
         "request_id",
         F.col("status").alias("http_status"),
-        F.when(F.col("reason").isNotNull(), "skipped").otherwise("landed" if written else "failed").alias("outcome"),
-        (F.col("object_key") if written else F.lit(None).cast("string")).alias("landed_key"),
-        F.col("reason") if written else F.coalesce("reason", F.lit("write_failed")).alias("reason"),
+        F.when(F.col("reason").isNotNull(), "skipped").when(failed, "failed").otherwise("landed").alias("outcome"),
+        F.when(~failed, F.col("object_key")).alias("landed_key"),
+        F.coalesce("reason", F.concat(F.lit("write failed: "), "error")).alias("reason"),
     )
-    log.info("extract landed responses under %s", zone_root)
-    return out
 
 
 def live_ingest(

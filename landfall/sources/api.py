@@ -1,8 +1,8 @@
 """The people API as a Spark source: requests are issued on executors, in parallel.
 
-``fetch`` takes a DataFrame of requests (``request_id, url``) and calls a transport for each
-one inside ``mapInPandas``; a transport returns ``(status, body, error)`` and never raises,
-so one failed request only marks its own row. The responses are checkpointed at once, so
+``fetch`` takes a DataFrame of requests (``request_id, url`` and whatever else the transport
+needs) and calls a transport for each row inside ``mapInPandas``; a transport returns
+``(status, body, error)``, and if it raises, only its own row is marked. The responses are checkpointed at once, so
 later steps that read them several times never issue a request a second time.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,17 +19,17 @@ from pyspark.sql import functions as F
 
 from landfall.functions import json as J
 
-# (request_id, url, timeout_seconds) -> (http status or None, body or None, error or None)
-Transport = Callable[[int, str, float], tuple]
+# (request row, timeout_seconds) -> (http status or None, body or None, error or None)
+Transport = Callable[[Any, float], tuple]
 
 RESPONSE_SCHEMA = "request_id long, status int, error string, body string"
 DEFAULT_TIMEOUT = 10.0
 
 
-def http_transport(request_id: int, url: str, timeout: float) -> tuple:
-    """GET ``url``; HTTP errors and connection failures come back as values, not raised."""
+def http_transport(request: Any, timeout: float) -> tuple:
+    """GET the request's ``url``; HTTP errors and connection failures come back as values, not raised."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(request.url, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8"), None
     except urllib.error.HTTPError as exc:
         return exc.code, None, f"HTTP {exc.code}"
@@ -48,15 +49,15 @@ def fetch(
     once. ``max_parallel``: how many requests run at a time (default: one per core).
     """
 
-    def one(request_id: int, url: str) -> tuple:
+    def one(request: Any) -> tuple:
         try:
-            return transport(request_id, url, timeout)
+            return transport(request, timeout)
         except Exception as exc:
             return None, None, type(exc).__name__
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = [one(int(r), u) for r, u in zip(pdf["request_id"], pdf["url"])]
+            out = [one(request) for request in pdf.itertuples(index=False)]
             yield pd.DataFrame(
                 {
                     "request_id": pdf["request_id"].astype("int64"),
@@ -67,7 +68,7 @@ def fetch(
             )
 
     parallel = max_parallel or requests.sparkSession.sparkContext.defaultParallelism
-    reqs = requests.select("request_id", "url").repartition(parallel, "request_id")
+    reqs = requests.repartition(parallel, "request_id")
     return reqs.mapInPandas(call, RESPONSE_SCHEMA).checkpoint(eager=True)
 
 

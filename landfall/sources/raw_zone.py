@@ -11,17 +11,23 @@ Two layouts are supported:
 
 Landing overwrites only the partitions it writes. Runs land under a ``run`` partition of their
 own: a retried run replaces what it landed itself and never an object of another run.
+
+Runs of a batch can be replaced together by one new run that holds the same objects in fewer
+files. Readers see the old runs until a small note under ``_replaced`` names them, and the new
+one from then on; the note is a single file, so it is there or not.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.text import batch_id_of
+from landfall.session import stored
+from landfall.sources.objects import Put, list_files, put, read_files, write_each
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -52,29 +58,90 @@ def land(objects: DataFrame, zone_root: str, partition_by: list[str] | None = No
     )
 
 
+def land_each(objects: DataFrame, zone_root: str, run: int, write: Put = put) -> DataFrame:
+    """Land each row that has an ``object_key`` as a file of its own; a failure stops no other.
+
+    Returns the columns without ``body`` and with ``error``, the reason a file is missing.
+    """
+    name = F.element_at(F.split("object_key", "/"), -1)
+    path = F.concat(F.lit(f"{zone_root.rstrip('/')}/batch_id="), "batch_id", F.lit(f"/run={run}/"), name)
+    line = F.to_json(F.struct("object_key", "request_id", "landed_at", "body"))
+    return write_each(objects.withColumns({"_path": path, "_line": line}).drop("body"), "_path", "_line", write)
+
+
 def exists(spark: SparkSession, zone_root: str) -> bool:
     """Has anything landed in this zone yet?"""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root)
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
+REPLACED = "_replaced"
+REPLACED_SCHEMA = "batch_id string, run string, by string"
+
+
+def read_runs(spark: SparkSession, zone_root: str) -> DataFrame:
+    """Landed objects with their ``run`` and ``file``, without runs that another one replaced."""
+    schema = T.StructType([*LANDED_SCHEMA.fields, T.StructField("run", T.StringType())])
+    # Zones whose batches are not split into runs have no such column: one nameless run.
+    landed = spark.read.schema(schema).json(zone_root).withColumn("file", F.col("_metadata.file_path"))
+    if not exists(spark, f"{zone_root.rstrip('/')}/{REPLACED}"):
+        return landed.where(~is_packed(F.col("run")))
+    notes = spark.read.schema(REPLACED_SCHEMA).json(f"{zone_root.rstrip('/')}/{REPLACED}")
+    gone = notes.select("batch_id", F.coalesce("run", F.lit("")).alias("_run"))
+    made = notes.select("batch_id", "by").distinct().withColumn("_noted", F.lit(True))
+    # Runs made to replace others are named packed-<id>-<file>, and noted as packed-<id>.
+    landed = landed.withColumns({"_run": F.coalesce("run", F.lit("")), "by": F.substring_index("run", "-", 2)})
+    known = landed.join(made, ["batch_id", "by"], "left").where(~is_packed(F.col("run")) | F.col("_noted"))
+    return known.join(gone, ["batch_id", "_run"], "left_anti").drop("_run", "by", "_noted")
+
+
+def is_packed(run: Column) -> Column:
+    """Was this run made to replace others? It counts only once it is noted."""
+    return F.coalesce(run.startswith("packed-"), F.lit(False))
+
+
 def read_landed(spark: SparkSession, zone_root: str, batch_ids: list[str] | None = None) -> DataFrame:
     """Landed objects: ``object_key, request_id, landed_at, body, batch_id``.
 
     The declared schema avoids inference; a ``batch_id`` filter prunes partitions.
     """
-    df = spark.read.schema(LANDED_SCHEMA).json(zone_root).select(*LANDED_SCHEMA.names)
+    df = read_runs(spark, zone_root).select(*LANDED_SCHEMA.names)
     if batch_ids is not None:
         df = df.where(F.col("batch_id").isin(batch_ids))
     return df
 
 
-# Local-disk zones only: read file:// paths without checksum side files, whose derived
-# names break on colons in object keys. Other schemes (hdfs, s3a) are unaffected.
-LOCAL_FS_OPTIONS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+def pack(spark: SparkSession, zone_root: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite batches of many small files into files of about ``target_bytes`` of body text.
+
+    A batch of B bytes gets B / ``target_bytes`` files, rounded up; one that has no more than
+    that already stays as it is, so packing again changes nothing. The new files are read back
+    and compared object by object count and content digest before a batch is switched to them.
+    Files that were replaced are no longer read, and are left for the store's own clean-up.
+
+    The zone's batches must be split into runs (see ``land``). Returns ``batch_id, files, target``
+    of the batches that were packed.
+    """
+    root = zone_root.rstrip("/")
+    content = F.xxhash64("object_key", "request_id", "landed_at", "body", F.col("body").isNull()).cast("decimal(38,0)")
+    totals = [F.count(F.lit(1)).alias("objects"), F.sum(content).alias("digest")]
+    wanted = F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("body")) / F.lit(target_bytes))).cast("int")
+    before = read_runs(spark, root).groupBy("batch_id").agg(F.count_distinct("file").alias("files"), wanted.alias("target"), *totals)
+    before = stored(before.where("files > target"), "batches-to-pack")
+    if before.isEmpty():
+        return before.select("batch_id", "files", "target")
+    run = f"packed-{uuid.uuid4().hex}"
+    objects = read_runs(spark, root).join(before.select("batch_id", "target"), "batch_id")
+    runs = stored(objects.select("batch_id", "run").distinct(), "packed-runs")
+    part = F.pmod(F.xxhash64("object_key"), F.col("target"))
+    land(objects.withColumn("run", F.concat(F.lit(f"{run}-"), part)).repartition("batch_id", "run"), root, ["batch_id", "run"])
+
+    after = spark.read.schema(T.StructType([*LANDED_SCHEMA.fields, T.StructField("run", T.StringType())])).json(root)
+    after = after.where(F.col("run").startswith(f"{run}-")).groupBy("batch_id").agg(*totals)
+    whole = before.join(after, ["batch_id", "objects", "digest"], "left_semi").select("batch_id")
+    noted = runs.join(whole, "batch_id").withColumn("by", F.lit(run))
+    noted.coalesce(1).write.mode("append").json(f"{root}/{REPLACED}")
+    return before.join(whole, "batch_id", "left_semi").select("batch_id", "files", "target")
 
 
 def key_batch_id(object_key: Column) -> Column:
@@ -87,26 +154,8 @@ def key_batch_id(object_key: Column) -> Column:
 def scan_objects(spark: SparkSession, zone_root: str) -> DataFrame:
     """One row per stored file under ``zone_root``: ``object_key, batch_id, body``.
 
-    Files are read whole as bytes and decoded as UTF-8, so line breaks are kept. Spark's
-    file scan plans no split for a zero-byte file, so those are recovered from the file
-    listing the scan already made (listed but not read) and given an empty body.
+    Files are read whole, so line breaks are kept and zero-byte files give an empty body.
     """
-    reader = (
-        spark.read.format("binaryFile")
-        .options(**LOCAL_FS_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .load(zone_root)
-    )
-    # Scanned paths come back as plain text after the scheme, listed ones URI-encoded.
-    scheme = r"^[a-z0-9]+:(//[^/]*)?"
-    read = reader.select(
-        F.regexp_replace(F.col("path"), scheme, "").alias("path"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
-    )
-    listed = spark.createDataFrame([(unquote(urlparse(p).path),) for p in reader.inputFiles()], "path string")
-    empty = listed.join(read.select("path"), "path", "left_anti").select("path", F.lit("").alias("body"))
-    root_path = unquote(urlparse(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root).toUri().toString()).path)
-    key = F.substring(F.col("path"), len(root_path.rstrip("/")) + 2, 1 << 30)
-    return read.unionByName(empty).select(
-        key.alias("object_key"), key_batch_id(key).alias("batch_id"), "body"
-    )
+    root = zone_root.rstrip("/")
+    key = F.substring("path", len(root) + 2, 1 << 30)
+    return read_files(list_files(spark, root)).select(key.alias("object_key"), key_batch_id(key).alias("batch_id"), F.col("text").alias("body"))

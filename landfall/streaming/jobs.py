@@ -131,11 +131,9 @@ def extract_stream(
     """
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        responses = api.fetch(df.select("request_id", "url"), transport)
+        responses = api.fetch(df, transport)
         timed = responses.join(df.select("request_id", "requested_at"), "request_id", "left")
-        out = extract_plan.extract(
-            timed, zone_root, landed_at=F.col("requested_at"), partition_by=["batch_id", "run"], run=batch_id
-        )
+        out = extract_plan.extract(timed, zone_root, landed_at=F.col("requested_at"), run=batch_id)
         write_batch(out, f"{out_root}/outcomes", batch_id)
 
     run_until_caught_up(requests.writeStream.foreachBatch(per_batch), checkpoint)

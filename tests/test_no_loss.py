@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.text import parse_iso_utc
 from landfall.plans import load
 from landfall.plans.extract import extract
 from landfall.session import work_dir
-from landfall.sources import api, raw_zone
+from landfall.sources import api, objects, raw_zone
 
 BODY = '{"results":[{"gender":"female","name":{"first":"Ada"}}],"info":{"results":1}}'
 
@@ -34,15 +33,20 @@ def test_two_extracts_on_one_day_keep_both_objects(spark):
     assert {r.request_id for r in raw_zone.read_landed(spark, zone).collect()} == {1, 2}
 
 
-def test_a_failed_landing_is_reported(spark, monkeypatch):
-    def broken(*args):
-        raise OSError("made-up write error")
+def test_an_object_that_cannot_be_written_fails_alone(spark):
+    zone = f"{work_dir(spark, 'no-loss')}/raw"
+
+    def broken(path, content):
+        if "people-2" in path:
+            raise OSError("made-up write error")
+        objects.put(path, content)
 
-    monkeypatch.setattr(raw_zone, "land", broken)
-    rows = extract(responses(spark, 1), "unused").collect()
-    assert [(r.outcome, r.landed_key, r.reason) for r in rows] == [("failed", None, "write_failed")]
-    with pytest.raises(OSError):
-        extract(responses(spark, 1), "unused", on_error="raise")
+    rows = extract(responses(spark, 1, 2, 3), zone, write=broken).orderBy("request_id").collect()
+    assert [(r.outcome, r.landed_key is None, r.reason) for r in rows] == [
+        ("landed", False, None), ("failed", True, "write failed: OSError"), ("landed", False, None)
+    ]
+    landed = raw_zone.read_landed(spark, zone).orderBy("request_id").collect()
+    assert [(r.request_id, r.object_key, r.body) for r in landed] == [(i, rows[i - 1].landed_key, BODY) for i in (1, 3)]
 
 
 def test_a_retry_after_the_commit_keeps_what_was_published(spark, monkeypatch):
@@ -68,10 +72,22 @@ def test_catch_up_keeps_landed_objects(spark):
     assert sorted(r.object_key for r in raw_zone.read_landed(spark, f"{base}/raw").collect()) == ["a", "bad", "c"]
 
 
+def test_resuming_twice_keeps_every_row(spark):
+    base = work_dir(spark, "no-loss")
+    ledger = f"{base}/attempts"
+    for keys in (["a", "bad"], ["a", "bad"], ["a", "bad", "c"]):
+        spark.createDataFrame([], load.ATTEMPT_SCHEMA).write.mode("append").parquet(ledger)
+        attempts = spark.read.schema(load.ATTEMPT_SCHEMA).parquet(ledger)
+        load.resume_load(spark, envelopes(spark, *keys), attempts, f"{base}/wh", ledger)
+    assert sorted(r.object_key for r in load.published_rows(spark, f"{base}/wh").collect()) == ["a", "c"]
+    states = spark.read.schema(load.ATTEMPT_SCHEMA).parquet(ledger).groupBy("object_key", "state").count().collect()
+    assert {tuple(r) for r in states} == {("a", "succeeded", 1), ("bad", "failed", 3), ("c", "succeeded", 1)}
+
+
 def test_requests_are_spread_over_tasks_and_called_once(spark):
     requests = spark.createDataFrame([(i, "https://api.invalid/") for i in range(60)], "request_id long, url string").coalesce(1)
 
-    def transport(request_id, url, timeout):
+    def transport(request, timeout):
         from pyspark import TaskContext
 
         return TaskContext.get().partitionId(), None, None
