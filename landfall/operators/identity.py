@@ -18,20 +18,16 @@ from landfall import contract
 from landfall.functions.text import normalize_email
 from landfall.operators import ordered
 from landfall.operators.components import connected_components
-from landfall.operators.profile import LATEST_ORDER
+from landfall.operators.profile import LATEST_ORDER, PERSON_FIELDS, latest_rows
 from landfall.session import stored
 
 PERSON_BUCKETS = 64
 
-LATEST_PAYLOAD = {
-    "email": "email",
-    "username": "login.username",
-    "phone": "phone",
-    "city": "location.city",
-    "nat": "nat",
+PERSON_COLUMNS = {
+    "uuid": "uuid", "object_key": "object_key", "fetched_at": "fetched_at", "email": "email",
+    "username": "login.username", "phone": "phone", "city": "location.city", "nat": "nat",
 }
-PERSON_COLUMNS = ["uuid", "object_key", "fetched_at", "email", "username", "phone", "city", "nat"]
-_STORED = ["uuid", *LATEST_ORDER, *LATEST_PAYLOAD, "bucket"]
+_STORED = ["uuid", *LATEST_ORDER, *PERSON_FIELDS, "bucket"]
 
 
 def _bucket(uuid: Column, buckets: int) -> Column:
@@ -40,20 +36,7 @@ def _bucket(uuid: Column, buckets: int) -> Column:
 
 def latest_candidates(records: DataFrame, buckets: int = PERSON_BUCKETS) -> DataFrame:
     """One candidate row per uuid from a batch of typed records, in stored layout."""
-    order = [F.col(c).alias(c) for c in LATEST_ORDER]
-    pay = [F.col(src).alias(name) for name, src in LATEST_PAYLOAD.items()]
-    best = (
-        records.where(F.col("login.uuid").isNotNull())
-        .groupBy(F.col("login.uuid").alias("uuid"))
-        .agg(F.max(F.struct(*order, *pay)).alias("w"))
-    )
-    return best.select("uuid", "w.*").withColumn("bucket", _bucket(F.col("uuid"), buckets))
-
-
-def _resolve(rows: DataFrame) -> DataFrame:
-    cols = [c for c in _STORED if c not in ("uuid", "bucket")]
-    best = rows.groupBy("uuid", "bucket").agg(F.max(F.struct(*cols)).alias("w"))
-    return best.select("uuid", *[F.col(f"w.{c}").alias(c) for c in cols], "bucket")
+    return latest_rows(records).withColumn("bucket", _bucket(F.col("uuid"), buckets))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -73,9 +56,9 @@ def merge_latest(spark: SparkSession, records: DataFrame, table_root: str, bucke
         touched = records.where(uuid.isNotNull()).select(_bucket(uuid, buckets).alias("bucket")).distinct()
         # At most ``buckets`` numbers; as literals they keep the other partitions from being read.
         current = spark.read.parquet(table_root).where(F.col("bucket").isin([r["bucket"] for r in touched.collect()])).select(*_STORED)
-        merged = _resolve(current.unionByName(updates.select(*_STORED)))
+        merged = latest_candidates(current.unionByName(updates.select(*_STORED)), buckets)
     else:
-        merged = _resolve(updates)
+        merged = updates
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
@@ -87,7 +70,7 @@ def merge_latest(spark: SparkSession, records: DataFrame, table_root: str, bucke
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     """The person table in its published columns."""
-    return spark.read.parquet(table_root).select(*PERSON_COLUMNS)
+    return spark.read.parquet(table_root).select(*[F.col(path).alias(name) for name, path in PERSON_COLUMNS.items()])
 
 
 def merge_conflicts(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall import contract
 from landfall.functions.text import (
     MICROS_PER_DAY,
     email_domain,
@@ -26,22 +27,23 @@ from landfall.operators.project import flatten_people
 # Order that decides which row of a person is the latest: later fetch, then later
 # ingestion, then greater object key and position.
 LATEST_ORDER = ["fetched_at", "ingested_at", "object_key", "pos"]
+#: Rows that still tie are compared by all person fields, in this order.
+PERSON_FIELDS = [f.name for f in contract.PERSON_SCHEMA.fields]
 
 
-def latest_by_uuid(records: DataFrame, payload: dict[str, Column]) -> DataFrame:
-    """One row per non-NULL ``login.uuid`` with ``payload`` taken from its latest row.
+def latest_rows(records: DataFrame) -> DataFrame:
+    """The latest row per non-NULL ``login.uuid``: ``uuid``, the order columns and all person fields.
 
-    A single ``max(struct(order..., payload...))`` per uuid: partial aggregation on the map
-    side keeps only one candidate per uuid per task, however often a person repeats.
+    A single ``max`` per uuid: partial aggregation on the map side keeps only one candidate
+    per uuid per task, however often a person repeats.
     """
-    order = [F.col(c).alias(c) for c in LATEST_ORDER]
-    pay = [c.alias(name) for name, c in payload.items()]
-    return (
-        records.where(F.col("login.uuid").isNotNull())
-        .groupBy(F.col("login.uuid").alias("uuid"))
-        .agg(F.max(F.struct(*order, *pay)).alias("w"))
-        .select("uuid", *[F.col(f"w.{c}").alias(c) for c in LATEST_ORDER], *[F.col(f"w.{n}").alias(n) for n in payload])
-    )
+    best = records.where(F.col("login.uuid").isNotNull()).groupBy(F.col("login.uuid").alias("uuid"))
+    return best.agg(F.max(F.struct(*LATEST_ORDER, *PERSON_FIELDS)).alias("w")).select("uuid", "w.*")
+
+
+def latest_by_uuid(records: DataFrame, payload: dict[str, Column]) -> DataFrame:
+    """One row per person with ``payload`` taken from its latest row."""
+    return latest_rows(records).select("uuid", *[c.alias(name) for name, c in payload.items()])
 
 
 def people_by_nationality(records: DataFrame) -> DataFrame:

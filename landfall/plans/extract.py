@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import batch_id_of
+from landfall.functions.text import MICROS_PER_DAY, batch_id_of
 from landfall.session import work_dir
 from landfall.sources import api, raw_zone
 from landfall.sources.objects import Put, put
@@ -85,6 +85,44 @@ def live_ingest(
     return extract(responses, zone_root)
 
 
+def owed_extractions(fetches: DataFrame, first: str, last: str) -> DataFrame:
+    """(run_date, run_id, missing) of the days in a period whose scheduled run landed too little.
+
+    A run owes one object per first attempt, and a day without a run owes one.
+    """
+    period = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    days = fetches.sparkSession.range(1).select(period.alias("run_date"))
+    days = days.withColumn("run_id", F.concat(F.lit("scheduled__"), F.col("run_date").cast("string"), F.lit("T00:00:00+00:00")))
+    runs = fetches.groupBy("run_id").agg(F.count_if(F.col("attempt") == 1).alias("owed"), F.count("object_key").alias("stored"))
+    missing = F.greatest(F.lit(1), F.coalesce("owed", F.lit(0))) - F.coalesce("stored", F.lit(0))
+    return days.join(runs, "run_id", "left").select("run_date", "run_id", missing.alias("missing")).where("missing > 0")
+
+
+def backfill(
+    owed: DataFrame, zone_root: str, url: str, transport: api.Transport = api.http_transport, write: Put = put
+) -> DataFrame:
+    """Request each missing object of ``owed`` (see ``owed_extractions``) once and land it in its day's batch.
+
+    Nothing that is stored already is touched. Returns ``run_date, missing, landed, failed,
+    batch_objects``; why requests failed is logged in numbers per reason.
+    """
+    requests = owed.withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "missing"))).withColumns({
+        "request_id": F.date_format("run_date", "yyyyMMdd").cast("long") * 1_000_000 + F.col("n"), "url": F.lit(url),
+    })
+    day = F.timestamp_micros(F.unix_date(F.to_date((F.col("request_id") / 1_000_000).cast("long").cast("string"), "yyyyMMdd")).cast("long") * MICROS_PER_DAY)
+    report = extract(api.fetch(requests, transport), zone_root, landed_at=day, write=write)
+    for reason, n in report.where("reason is not null").groupBy("reason").count().collect():
+        log.warning("backfill: %d objects not landed: %s", n, reason)
+    landed = requests.select("request_id", "run_date").join(report, "request_id").groupBy("run_date").agg(
+        F.count_if(F.col("outcome") == "landed").alias("landed")
+    )
+    batches = raw_zone.read_landed(owed.sparkSession, zone_root).groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_objects"))
+    return (
+        owed.select("run_date", "missing", F.date_format("run_date", "yyyyMMdd").alias("batch_id")).join(landed, "run_date").join(batches, "batch_id", "left")
+        .select("run_date", "missing", "landed", (F.col("missing") - F.col("landed")).alias("failed"), F.coalesce("batch_objects", F.lit(0)).alias("batch_objects"))
+    )
+
+
 def land_and_verify(spark: SparkSession, objects: DataFrame, zone_root: str) -> DataFrame:
     """Land objects and prove they read back: per batch, objects landed and intact.
 

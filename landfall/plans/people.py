@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from landfall import contract
 from landfall.operators import identity
 from landfall.session import work_dir
 from landfall.sources.tables import PERSON_RECORDS, read_table
@@ -37,6 +39,23 @@ def person_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference results in DuckDB SQL over the tables registered as views by name.
+def _greatest_first(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Sort keys for all fields in order, NULL last and a NULL struct after a struct of NULLs."""
+    keys = []
+    for f in schema.fields:
+        name = f'{prefix}"{f.name}"'
+        nested = _greatest_first(f.dataType, f"{name}.") if isinstance(f.dataType, T.StructType) else []
+        keys += [f"({name} IS NOT NULL) DESC", *nested] if nested else [f"{name} DESC NULLS LAST"]
+    return keys
+
+
+LATEST_PERSON_SQL = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY login.uuid
+      ORDER BY fetched_at DESC, ingested_at DESC, object_key DESC, pos DESC, {", ".join(_greatest_first(contract.PERSON_SCHEMA))}) AS rn
+    FROM person_records WHERE login.uuid IS NOT NULL) WHERE rn = 1
+"""
+
 MERGE_CONFLICTS_SQL = """
 WITH o AS (
   SELECT login.uuid AS uuid, fetched_at, ingested_at, object_key, pos,
@@ -51,15 +70,9 @@ SELECT uuid, fetched_at, ingested_at, object_key, pos, variants, rows FROM l
 WHERE rn = 1 AND variants >= 2
 """
 
-PERSON_LATEST_SQL = """
-SELECT uuid, object_key, fetched_at, email, username, phone, city, nat FROM (
-  SELECT login.uuid AS uuid, object_key, fetched_at, email, login.username AS username, phone,
-         location.city AS city, nat,
-         row_number() OVER (PARTITION BY login.uuid
-           ORDER BY fetched_at DESC, ingested_at DESC, object_key DESC, pos DESC,
-                    email DESC NULLS LAST, login.username DESC NULLS LAST, phone DESC NULLS LAST,
-                    location.city DESC NULLS LAST, nat DESC NULLS LAST) AS rn
-  FROM person_records WHERE login.uuid IS NOT NULL) WHERE rn = 1
+PERSON_LATEST_SQL = f"""
+SELECT login.uuid AS uuid, object_key, fetched_at, email, login.username AS username, phone, location.city AS city, nat
+FROM ({LATEST_PERSON_SQL})
 """
 
 ADDRESS_HISTORY_SQL = """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import approx, ledger, profile, raw, requests
 from landfall.operators.project import project_logins, project_users
+from landfall.plans.people import LATEST_PERSON_SQL
 from landfall.sources.tables import API_FETCHES, LOAD_ATTEMPTS, PERSON_RECORDS, RAW_ENVELOPES, read_table
 
 
@@ -192,16 +193,6 @@ def orphan_load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference results in DuckDB SQL ---------------------------------------------------
 
-def _latest(*tiebreak: str) -> str:
-    """Latest row per uuid; exact ties on the order keys go to the greatest payload."""
-    extra = "".join(f", {c} DESC NULLS LAST" for c in tiebreak)
-    return f"""
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY login.uuid
-      ORDER BY fetched_at DESC, ingested_at DESC, object_key DESC, pos DESC{extra}) AS rn
-    FROM person_records WHERE login.uuid IS NOT NULL) WHERE rn = 1
-"""
-
 PEOPLE_BY_NATIONALITY_SQL = """
 SELECT nat, count(*) AS records, count(DISTINCT login.uuid) AS persons,
        count(*) / sum(count(*)) OVER () AS share
@@ -210,18 +201,18 @@ FROM person_records GROUP BY nat
 
 GENDER_BY_COUNTRY_SQL = f"""
 SELECT location.country AS country, gender, count(*) AS persons
-FROM ({_latest("location.country", "gender")}) GROUP BY 1, 2
+FROM ({LATEST_PERSON_SQL}) GROUP BY 1, 2
 """
 
 AGE_BANDS_SQL = f"""
 SELECT nat, CAST(floor(dob.age / 10) * 10 AS INTEGER) AS band_start, count(*) AS persons
-FROM ({_latest("dob.age", "nat")}) WHERE dob.age IS NOT NULL GROUP BY 1, 2
+FROM ({LATEST_PERSON_SQL}) WHERE dob.age IS NOT NULL GROUP BY 1, 2
 """
 
 REGISTRATION_COHORTS_SQL = f"""
 SELECT year(timezone('UTC', try_cast(registered.date AS TIMESTAMPTZ))) AS reg_year, nat,
        count(*) AS persons, CAST(median(registered.age) AS DOUBLE) AS median_age
-FROM ({_latest("registered.date", "registered.age", "nat")})
+FROM ({LATEST_PERSON_SQL})
 WHERE try_cast(registered.date AS TIMESTAMPTZ) IS NOT NULL
 GROUP BY 1, 2
 """
@@ -281,7 +272,7 @@ GROUP BY 1 HAVING count(DISTINCT login.uuid) >= 2
 
 TOP_FIRST_NAMES_SQL = f"""
 WITH p AS (SELECT nat, nfc_normalize(trim(name.first)) AS first_name
-           FROM ({_latest("name.first", "nat")})),
+           FROM ({LATEST_PERSON_SQL})),
 c AS (SELECT nat, first_name, count(*) AS persons FROM p
       WHERE first_name IS NOT NULL AND first_name <> '' GROUP BY 1, 2),
 r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY nat ORDER BY persons DESC) AS INTEGER) AS rank FROM c)

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from landfall import contract
 from landfall.functions.text import utc_date
-from landfall.operators import decode
 from landfall.plans import extract as extract_plan
 from landfall.plans import load as load_plan
-from landfall.sources import api
+from landfall.sources import api, warehouse
 
 log = logging.getLogger("landfall.streaming")
 
@@ -89,27 +88,15 @@ def incremental_load(
 # --- envelope validation ---------------------------------------------------------------
 
 
-def validate_stream(spark: SparkSession, envelopes: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Validate objects as they land; invalid ones go to a quarantine, valid ones pass on.
+def validate_stream(spark: SparkSession, envelopes: DataFrame, warehouse_root: str, checkpoint: str) -> DataFrame:
+    """Validate objects as they land; valid ones are loaded, invalid ones go to the quarantine.
 
-    Returns ``object_key, valid, reason`` over both outputs.
+    Returns ``object_key, valid, reason`` of every object seen.
     """
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        judged = decode.with_validity(df).select("object_key", "landed_at", "body", "reason")
-        judged = judged.persist()
-        try:
-            write_batch(judged.where(F.col("reason").isNull()).drop("reason"), f"{out_root}/passed", batch_id)
-            write_batch(judged.where(F.col("reason").isNotNull()).select("object_key", "reason"), f"{out_root}/quarantine", batch_id)
-        finally:
-            judged.unpersist()
-
-    run_until_caught_up(envelopes.writeStream.foreachBatch(per_batch), checkpoint)
-    passed = spark.read.schema("object_key string, landed_at timestamp, body string, batch long").parquet(f"{out_root}/passed")
-    refused = spark.read.schema("object_key string, reason string, batch long").parquet(f"{out_root}/quarantine")
-    return passed.select("object_key", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
-        refused.select("object_key", F.lit(False).alias("valid"), "reason")
-    )
+    incremental_load(spark, envelopes, warehouse_root, checkpoint, "validated")
+    passed = warehouse.committed(spark, warehouse_root).select("object_key", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    refused = warehouse.quarantined(spark, warehouse_root).select("object_key", F.lit(False).alias("valid"), "reason")
+    return passed.unionByName(refused)
 
 
 # --- extract and land ------------------------------------------------------------------
@@ -142,6 +129,42 @@ def extract_stream(
     ).parquet(f"{out_root}/outcomes").select(*extract_plan.EXTRACT_COLUMNS)
 
 
+# --- from request to tables ------------------------------------------------------------
+
+
+def fetch_to_tables(
+    spark: SparkSession, requests: DataFrame, transport: api.Transport, root: str, checkpoint: str, name: str = "fetched"
+) -> DataFrame:
+    """Issue requests as they appear in the log, land the responses and load or quarantine each.
+
+    Everything a micro-batch writes below ``root`` (raw objects, loads, outcomes) carries the
+    batch's own number, so a replay after a stop between any two writes replaces it. A response
+    that can't be landed stops the stream, and the batch runs again when it restarts.
+
+    Returns ``request_id, state, reason, row_count``: 'skipped', 'quarantined' or 'published'.
+    """
+    outcomes, tables = f"{root}/outcomes", f"{root}/warehouse"
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        responses = api.fetch(df, transport)
+        timed = responses.join(df.select("request_id", "requested_at"), "request_id", "left")
+        out = extract_plan.extract(timed, f"{root}/raw", landed_at=F.col("requested_at"), run=batch_id)
+        if not out.where("outcome = 'failed'").isEmpty():
+            raise RuntimeError(f"batch {batch_id}: responses could not be landed")
+        landed = out.where("outcome = 'landed'").select("request_id", F.col("landed_key").alias("object_key"))
+        load_plan.load_envelopes(spark, responses.join(landed, "request_id").select("object_key", "body"), tables, f"{name}-{batch_id:012d}")
+        write_batch(out, outcomes, batch_id)
+
+    run_until_caught_up(requests.writeStream.foreachBatch(per_batch), checkpoint)
+    seen = spark.read.schema("request_id long, landed_key string, batch long").parquet(outcomes)
+    loaded = warehouse.committed(spark, tables).select(F.col("object_key").alias("landed_key"), "rows")
+    refused = warehouse.quarantined(spark, tables).select(F.col("object_key").alias("landed_key"), "reason")
+    state = F.when(F.col("landed_key").isNull(), "skipped").when(F.col("reason").isNotNull(), "quarantined").otherwise("published")
+    return seen.join(loaded, "landed_key", "left").join(refused, "landed_key", "left").select(
+        "request_id", state.alias("state"), "reason", F.col("rows").alias("row_count")
+    )
+
+
 # --- windowed counts with watermarks ---------------------------------------------------
 
 
