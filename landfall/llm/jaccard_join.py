@@ -23,18 +23,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from landfall.llm.words import Memo, blank_words, mix, shingle_hashes, utf8
 from landfall.operators.components import connected_components
-from landfall.session import stored
+from landfall.session import discard, stored
 
 #: Counters of the table that estimates how common a shingle is: its size never grows.
 SKETCH_BITS = 20
 #: Hash ranges whose overlaps are counted apart.
 FRAGMENTS = 8
+#: Finer hash ranges, of which just the number of shingles is compared first.
+RANGES = 256
 
 
 def size_levels(percent: int) -> list[int]:
@@ -89,13 +91,15 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _batches(rows: Iterator[tuple], make, size: int = 500):
-    held = []
+def _batches(rows: Iterator, make, most_rows: int = 500, most_values: int = 1 << 21):
+    """``make`` of rows or sets, few at a time; a very long set goes alone."""
+    held, values = [], 0
     for row in rows:
         held.append(row)
-        if len(held) >= size:
+        values += len(row)
+        if len(held) >= most_rows or values >= most_values:
             yield make(held)
-            held = []
+            held, values = [], 0
     if held:
         yield make(held)
 
@@ -151,21 +155,27 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, text_column: str, width: int) -> DataFrame:
-    """(set, n, fragments) of the texts: their shingles, cut by hash range."""
+    """(set, digest, n, sizes, fragments) of the texts: their shingles, cut by hash range.
+
+    ``set`` is a short number for the set, ``sizes`` counts its shingles per finer range.
+    """
 
     def run(batches):
         def make(held):
             cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61)
             parts = [p for s in held for p in np.split(s, np.searchsorted(s, cuts))]
             lists = pa.ListArray.from_arrays(pa.array(range(0, len(parts) + 1, FRAGMENTS), pa.int32()), _lists(parts))
+            sizes = np.concatenate([np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=RANGES) for s in held])
+            sizes = pa.ListArray.from_arrays(pa.array(range(0, len(sizes) + 1, RANGES), pa.int32()), pa.array(sizes, pa.int32()))
             return pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in held], pa.binary()), pa.array([len(s) for s in held], pa.int64()), lists],
-                ["set", "n", "fragments"],
+                [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in held], pa.binary()), pa.array([len(s) for s in held], pa.int64()), sizes, lists],
+                ["digest", "n", "sizes", "fragments"],
             )
 
         return _batches((s for _, _, s in _sets(batches, width) if len(s)), make)
 
-    return docs.select(utf8(text_column).alias("text")).mapInArrow(run, "set binary, n long, fragments array<array<long>>")
+    found = docs.select(utf8(text_column).alias("text")).mapInArrow(run, "digest binary, n long, sizes array<int>, fragments array<array<long>>")
+    return found.withColumn("set", F.monotonically_increasing_id())
 
 
 def _commonness(sets: DataFrame) -> np.ndarray:
@@ -197,27 +207,45 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 size += [n] * len(kept)
             if own:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(shingle)), pa.array(np.concatenate(pos)), pa.array(own, pa.binary()), pa.array(size, pa.int64())],
+                    [pa.array(np.concatenate(shingle)), pa.array(np.concatenate(pos)), pa.array(own, pa.int64()), pa.array(size, pa.int64())],
                     ["e", "pos", "set", "n"],
                 )
 
-    return sets.mapInArrow(run, "e long, pos long, set binary, n long")
+    return sets.select("set", "n", "fragments").mapInArrow(run, "e long, pos long, set long, n long")
+
+
+def _needed(na: Column, nb: Column, percent: int) -> Column:
+    """The overlap two sets of these sizes need to link."""
+    return F.ceil(F.lit(percent) * (na + nb) / F.lit(100 + percent) - F.lit(1e-6))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets link: overlaps counted per fragment and summed."""
-    pairs = stored(pairs, "shingle-pairs")
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "shingle-pairs")
-    part = sets.join(paired, "set", "left_semi").select("set", "n", F.posexplode("fragments").alias("fragment", "part"))
-    left = part.select(F.col("set").alias("a"), F.col("n").alias("na"), "fragment", F.col("part").alias("pa"))
-    right = part.select(F.col("set").alias("b"), F.col("n").alias("nb"), "fragment", F.col("part").alias("pb"))
+    """The pairs (a, b) whose sets link: overlaps counted per fragment and summed.
+
+    No range can add more to the overlap than the smaller number of shingles in it, which
+    settles most pairs before any shingles are sent.
+    """
+    met = stored(pairs, "shingle-pairs")
+    sizes = [sets.select(F.col("set").alias(k), F.col("n").alias(f"n{k}"), F.col("sizes").alias(f"s{k}")) for k in "ab"]
+    most = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    pairs = stored(met.join(sizes[0], "a").join(sizes[1], "b").where(most >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b"), "shingle-pairs")
+
+    def fragments(side: str) -> DataFrame:
+        # Stored, so that Spark sees when few sets are paired and can be broadcast.
+        chosen = stored(sets.join(pairs.select(F.col(side).alias("set")).distinct(), "set", "left_semi"), "paired-sets")
+        made.append(chosen)
+        return chosen.select(F.col("set").alias(side), F.col("n").alias(f"n{side}"), F.posexplode("fragments").alias("fragment", f"p{side}"))
+
+    made = [met, pairs]
     overlaps = (
-        pairs.join(left, "a").join(right, ["b", "fragment"])
+        pairs.join(fragments("a"), "a").join(fragments("b"), ["b", "fragment"])
         .groupBy("a", "b", "na", "nb")
         .agg(F.sum(F.size(F.array_intersect("pa", "pb"))).alias("common"))
     )
     union = F.col("na") + F.col("nb") - F.col("common")
-    return overlaps.where(100 * F.col("common") >= percent * union).select("a", "b")
+    links = stored(overlaps.where(100 * F.col("common") >= percent * union).select("a", "b"), "shingle-links")
+    discard(*made)
+    return links
 
 
 def jaccard_components(
@@ -248,41 +276,40 @@ def jaccard_components(
     chosen = stored(chosen.groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(), "shingle-candidates")
     texts = keyed.join(chosen, keyed["id"].eqNullSafe(chosen["id"]), "left_semi")
     sets = stored(_fragments(texts, "text", width), "shingle-sets")
-    if not sets.groupBy("set").count().where("count > 1").isEmpty():  # rows that repeat an id
-        sets = stored(sets.dropDuplicates(["set"]), "shingle-sets")
+    if not sets.groupBy("digest").count().where("count > 1").isEmpty():  # rows that repeat an id
+        sets = stored(sets.dropDuplicates(["digest"]), "shingle-sets")
     prefixes = stored(_prefixes(sets, percent), "shingle-prefixes")
 
-    earliest = prefixes.groupBy("e").agg(F.min(F.struct("pos", "set")).alias("p"), F.count(F.lit(1)).alias("k"))
-    pivots = earliest.where("k > 1").select("e", F.col("p.set").alias("b"))
-    stars = prefixes.join(pivots, "e").where(F.col("set") != F.col("b")).select(F.col("set").alias("a"), "b").distinct()
-    links = stored(_linked(stars, sets, percent), "shingle-links")
+    earliest = prefixes.groupBy("e").agg(F.min(F.struct("pos", "set", "n")).alias("p"), F.count(F.lit(1)).alias("k"))
+    pivots = earliest.where("k > 1").select("e", F.col("p.set").alias("b"), (F.col("p.n") - F.col("p.pos")).alias("left"), F.col("p.n").alias("nb"))
+    # What follows the shared shingle must be enough for a link. Pairs that first meet later in
+    # their order than this allows can't link over it, and any link missed here is found below.
+    enough = F.least(F.col("n") - F.col("pos"), "left") >= _needed(F.col("n"), F.col("nb"), percent)
+    stars = prefixes.join(pivots, "e").where((F.col("set") != F.col("b")) & enough).select(F.col("set").alias("a"), "b").distinct()
+    links = _linked(stars, sets, percent)
 
     joined = connected_components(links)
     placed = stored(
-        prefixes.join(joined, prefixes["set"] == joined["node"], "left").select(
-            "e", "pos", "set", "n", F.coalesce("component", "set").alias("c")
-        ),
+        prefixes.join(joined, prefixes["set"] == joined["node"], "left").select("e", "set", "n", F.coalesce("component", "set").alias("c")),
         "shingle-prefixes",
     )
     x, y = placed.alias("x"), placed.alias("y")
-    # The overlap two linked sets of these sizes need, and what their places leave of it.
-    need = F.ceil(F.lit(percent) * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent) - F.lit(1e-6))
-    rest = (
-        x.join(y, (F.col("x.e") == F.col("y.e")) & (F.col("x.c") < F.col("y.c"))
-               & (F.col("x.n") - F.col("x.pos") >= need) & (F.col("y.n") - F.col("y.pos") >= need))
-        .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
-        .distinct()
-    )
-    more = stored(_linked(rest, sets, percent), "shingle-links")
+    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    met = x.join(y, (F.col("x.e") == F.col("y.e")) & (F.col("x.c") < F.col("y.c")) & (100 * smaller >= percent * larger))
+    met = met.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).count()
+    # Two sets share no more than they share among their first shingles and what one has left.
+    rest = F.ceil(F.lit(percent) * F.greatest("na", "nb") / 100) - 1
+    more = _linked(met.where(F.col("count") + rest >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b"), sets, percent)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
-
-    classes = profiles.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
-    classes = classes.join(joined, classes["set"] == joined["node"], "left").select(
-        "set", "first", F.coalesce("component", "set").alias("c")
-    )
-    lowest = classes.groupBy("c").agg(F.min("first").alias("component_id"))
-    classes = classes.join(lowest, "c").select("set", "component_id")
-    return profiles.join(classes, "set", "left").select(
+    joined = joined.join(sets.select(F.col("set").alias("node"), F.col("digest").alias("set")), "node")
+    firsts = profiles.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
+    classes = joined.join(firsts, "set").select("set", "component", "first")
+    lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    classes = stored(classes.join(lowest, "component").select("set", "component_id"), "shingle-classes")
+    discard(sets, prefixes, placed)
+    # Sets that link with no other are told by their equal copies alone.
+    named = firsts.join(classes, "set", "left").select("set", F.coalesce("component_id", "first").alias("component_id"))
+    return profiles.join(named, "set", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
