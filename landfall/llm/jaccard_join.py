@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.llm.words import Memo, blank_words, mix, shingle_hashes, utf8
+from landfall.llm.words import MEMO_ENTRIES, Memo, blank_words, mix, shingle_hashes, utf8
 from landfall.operators.components import connected_components
 from landfall.session import discard, stored
 
@@ -127,7 +127,10 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Short forms of the sets that share as many fragments with different sets as a link needs."""
+    """Short forms of the sets that share as many fragments with different sets as a link needs.
+
+    A task speaks once for equal sets, so the copies of one text don't pile up on its marks.
+    """
 
     def run(batches):
         bounds = size_levels(percent)
@@ -144,12 +147,24 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ["mark", "s", "need"],
             )
 
-        return _batches((s for _, _, s in _sets(batches, width)), make)
+        def once():
+            seen = set()
+            for _, _, shingles in _sets(batches, width):
+                digest = xxhash.xxh3_64_digest(shingles.tobytes())
+                if digest not in seen:
+                    if len(seen) >= MEMO_ENTRIES:
+                        seen.clear()
+                    seen.add(digest)
+                    yield shingles
+
+        return _batches(once(), make)
 
+    # One row per set and mark: equal texts of several tasks are told by their neighbour.
     order = Window.partitionBy("mark").orderBy("s")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new, shared = ~F.col("s").eqNullSafe(F.lag("s").over(order)), F.first("s").over(whole) != F.last("s").over(whole)
     marks = docs.mapInArrow(run, "mark long, s long, need int")
-    others = (F.lag("s").over(order) != F.col("s")) | (F.lead("s").over(order) != F.col("s"))
-    shared = marks.select("s", "need", others.alias("shared")).where("shared")
+    shared = marks.select("s", "need", (new & shared).alias("shared")).where("shared")
     # Size levels of a set that need the same number are counted together: more pass, none is lost.
     return shared.groupBy("s", "need").count().where("count >= need").select("s").distinct()
 
@@ -265,12 +280,7 @@ def jaccard_components(
     """
     keyed = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"), F.xxhash64(text_column).alias("t"))
     profiles = stored(_profiles(keyed, width), "shingle-profiles")
-    # One text speaks for all with an equal set.
-    firsts = profiles.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "t")).alias("first"))
-    copies = profiles.join(firsts, "set").where(~F.struct("id", "t").eqNullSafe(F.col("first")))
-    copies = stored(copies.select(F.xxhash64("id").alias("k"), "t").distinct(), "shingle-copies")
-    alone = keyed.withColumn("k", F.xxhash64("id")).join(copies, ["k", "t"], "left_anti")
-    shared = stored(_candidates(alone.select("text"), width, percent), "shingle-candidates")
+    shared = stored(_candidates(keyed.select("text"), width, percent), "shingle-candidates")
     chosen = profiles.join(shared, F.col("h") == F.col("s"), "left_semi")
     # Stored, like the pairs below, so that Spark sees when it is small enough to broadcast.
     chosen = stored(chosen.groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(), "shingle-candidates")
@@ -290,16 +300,14 @@ def jaccard_components(
 
     joined = connected_components(links)
     placed = stored(
-        prefixes.join(joined, prefixes["set"] == joined["node"], "left").select("e", "set", "n", F.coalesce("component", "set").alias("c")),
+        prefixes.join(joined, prefixes["set"] == joined["node"], "left").select("e", "pos", "set", "n", F.coalesce("component", "set").alias("c")),
         "shingle-prefixes",
     )
     x, y = placed.alias("x"), placed.alias("y")
-    smaller, larger = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    met = x.join(y, (F.col("x.e") == F.col("y.e")) & (F.col("x.c") < F.col("y.c")) & (100 * smaller >= percent * larger))
-    met = met.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).count()
-    # Two sets share no more than they share among their first shingles and what one has left.
-    rest = F.ceil(F.lit(percent) * F.greatest("na", "nb") / 100) - 1
-    more = _linked(met.where(F.col("count") + rest >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b"), sets, percent)
+    need = _needed(F.col("x.n"), F.col("y.n"), percent)
+    enough = (F.col("x.n") - F.col("x.pos") >= need) & (F.col("y.n") - F.col("y.pos") >= need)
+    rest = x.join(y, (F.col("x.e") == F.col("y.e")) & (F.col("x.c") < F.col("y.c")) & enough)
+    more = _linked(rest.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), sets, percent)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
     joined = joined.join(sets.select(F.col("set").alias("node"), F.col("digest").alias("set")), "node")
