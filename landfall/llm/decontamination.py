@@ -180,7 +180,9 @@ def benchmark_matches(
     lists = postings.join(anchors, "term").groupBy("ka", "kb", "window").agg(
         F.max(F.when(F.col("first"), starts)).alias("a"), F.max(F.when(~F.col("first"), starts)).alias("b")
     )
-    both = F.filter("a", lambda x: F.exists("b", lambda y: F.abs(x - y) <= slop))
+    # One pass over both lists per distance: a word may stand in a text thousands of times.
+    shifted = [F.array_intersect("a", F.transform("b", lambda y, d=d: y + F.lit(d))) for d in range(-slop, slop + 1)]
+    both = F.array_distinct(F.flatten(F.array(*shifted)))
     found = lists.select("ka", "kb", "window", both.alias("starts")).where(F.size("starts") > 0).join(windows, "window")
     found = found.groupBy("ka", "kb").agg(F.collect_list(F.struct("window", "terms", "starts")).alias("found"))
     verified = stored(

@@ -104,16 +104,37 @@ def soft_breach(m: str) -> Column:
     return reduce(mul, (F.greatest(x, F.lit(1.0)) for x in over))
 
 
+def prior_weight(hosts: DataFrame) -> tuple[float, float]:
+    """(mean, weight) of the beta prior: the failure rate of all documents, and how many
+    documents the prior weighs as much as.
+
+    Rates of small hosts differ by chance alone. The part of the spread between hosts that
+    the spread within them explains is taken off first (beta-binomial moments). If nothing is
+    left, or every host has one document, hosts are taken to be alike.
+    """
+    n, failed = F.col("n"), F.col("failed")
+    sums = hosts.agg(
+        F.count(F.lit(1)).alias("k"), F.sum(n).alias("n"), F.sum(failed).alias("f"), F.sum(n.cast("double") * n).alias("nn"),
+        F.sum(failed * (n - failed) / n).alias("within"), F.sum(failed * failed / n).alias("s"),
+    ).first()
+    k, total = sums["k"], sums["n"] or 1
+    mean = (sums["f"] or 0) / total
+    if k < 2 or total <= k:
+        return mean, 1e6
+    within = sums["within"] / (total - k)
+    between = (sums["s"] - total * mean * mean) / (k - 1)
+    size = (total - sums["nn"] / total) / (k - 1)
+    alike = (between - within) / (between + (size - 1) * within) if between > within else 0.0
+    return mean, min(1e6, max(1.0, (1 - alike) / alike)) if alike > 0 else 1e6
+
+
 def host_rates(rows: DataFrame, host_column: str, m: str) -> DataFrame:
     """(host, n, failed, rate): documents per host that break any rule, and the posterior
-    mean of the failure rate. Prior: beta, by the moments of the hosts' own rates."""
+    mean of the failure rate under the prior of all hosts."""
     failed = (breaks_hard_rule(m) | breaks_soft_rule(m)).cast("long")
     hosts = rows.groupBy(F.col(host_column).alias("host")).agg(F.count(F.lit(1)).alias("n"), F.sum(failed).alias("failed"))
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("f"), F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("s")).first()
-    mean = (total["f"] or 0) / (total["n"] or 1)
-    spread = (total["s"] or 0) / (total["n"] or 1) - mean * mean
-    # Documents that the prior weighs as much as; without a spread, hosts don't differ.
-    weight = min(1e6, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1e6
+    hosts = stored(hosts, "host-counts")  # so that texts are measured once for it
+    mean, weight = prior_weight(hosts)
     return hosts.withColumn("rate", (F.col("failed") + weight * mean) / (F.col("n") + weight))
 
 

@@ -147,6 +147,25 @@ def test_breaches_weigh_more_on_worse_hosts(spark):
     assert sum(r.text == clean for r in got) == 3 * 98 - sum(hosts.values())
 
 
+def test_hosts_of_one_document_are_judged_alike(spark):
+    # Made-up texts: a tenth of them breaks a rule badly, some slightly, each on a host of its own.
+    clean = " ".join(f"word{i}" for i in range(100))
+    texts = [clean + "#" * 11] * 40 + [clean + "#" * 90] * 40 + [clean] * 320
+    rows = [(i, t, f"host{i}") for i, t in enumerate(texts)] + [(1000 + i, t, f"large{i % 4}") for i, t in enumerate(texts)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, source string")).where("quality.kept").collect()
+    for first in (0, 1000):
+        kept = Counter(texts[r.doc_id - first] for r in got if first <= r.doc_id < first + 1000)
+        assert kept[texts[0]] == 40 and kept[clean] == 320
+
+
+def test_benchmark_words_repeated_in_a_very_long_text(spark):
+    # Made-up text: one word of the item over and over, the item itself once.
+    item = "the cat sat on the mat and the dog ran"
+    docs = spark.createDataFrame([(1, "the " * 60_000 + item), (2, "the " * 60_000)], "doc_id int, text string")
+    got = {r.doc_id: r.n_hit for r in benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()}
+    assert got == {1: 10, 2: 0}
+
+
 def test_gnu_statements_and_whole_license_texts(spark):
     notice = "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
     bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
