@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.words import Memo, alnum_words, signed_hash, utf8
+from landfall.llm.words import Memo, alnum_words, signed_hash, utf8, values
 from landfall.session import stored
 
 #: Slots of the filter that tells tasks which terms to look at: 2 MB whatever the benchmark's
@@ -31,7 +31,7 @@ def _windows(benchmark: DataFrame, id_column: str, text_column: str, length: int
     def run(batches):
         for batch in batches:
             items, windows, terms = [], [], []
-            for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
+            for item, text in zip(batch.column("item").to_pylist(), values(batch.column("text"))):
                 words = alnum_words(text or b"")
                 for i in range(max(1, len(words) - length + 1) if words else 0):
                     part = words[i : i + length]
@@ -73,7 +73,7 @@ def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
         known = _known(flags.value)
         for batch in batches:
             counts = Counter()
-            for text in batch.column("text").to_pylist():
+            for text in values(batch.column("text")):
                 counts.update(map(known.__getitem__, alnum_words(text or b"")))
             counts.pop(0, None)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], ["term", "n"])
@@ -100,7 +100,7 @@ def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
         known = _known(flags.value)
         for batch in batches:
             rows, found, places = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
+            for row, text in enumerate(values(batch.column("text"))):
                 hashes = np.fromiter(map(known.__getitem__, words := alnum_words(text or b"")), np.int64, len(words))
                 at = np.flatnonzero(hashes)
                 if not len(at):
@@ -130,7 +130,7 @@ def _verify(docs: DataFrame, slop: int, id_type: str) -> DataFrame:
         hash_of = Memo(signed_hash)
         for batch in batches:
             sizes, hits, exact, close = [], [], [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
+            for text, found in zip(values(batch.column("text")), values(batch.column("found"))):
                 words, whole, loose = alnum_words(text or b""), set(), set()
                 hit = np.zeros(len(words), bool)
                 hashes = [hash_of[w] for w in words] if found else []

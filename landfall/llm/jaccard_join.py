@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from landfall.llm.words import MEMO_ENTRIES, Memo, blank_words, mix, shingle_hashes, utf8
+from landfall.llm.words import MEMO_ENTRIES, Memo, blank_words, mix, shingle_hashes, utf8, values
 from landfall.operators.components import connected_components
 from landfall.session import discard, stored
 
@@ -35,6 +35,8 @@ from landfall.session import discard, stored
 SKETCH_BITS = 20
 #: Hash ranges whose overlaps are counted apart.
 FRAGMENTS = 8
+#: Bits of the table that tells which texts to compare.
+CHOSEN_BITS = 25
 #: Finer hash ranges, of which just the number of shingles is compared first.
 RANGES = 256
 
@@ -79,51 +81,61 @@ def fragment_marks(shingles: np.ndarray, percent: int, bounds: list[int]) -> tup
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
     hashes = Memo(xxhash.xxh64_intdigest)
     for batch in batches:
-        for i, text in enumerate(batch.column("text").to_pylist()):
+        for i, text in enumerate(values(batch.column("text"))):
             words = blank_words((text or b"").lower())
-            values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-            yield batch, i, shingle_hashes(values, width)
+            found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            yield batch, i, shingle_hashes(found, width)
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    flat = np.concatenate([np.empty(0, np.uint64), *values]).view(np.int64)
+def _short(shingles: np.ndarray) -> int:
+    """Short form of a set: the first 64 bits of its digest."""
+    return int.from_bytes(xxhash.xxh3_128_digest(shingles.tobytes())[:8], "little")
+
+
+def _once(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, int]]:
+    """(set, short form) of the texts, mostly once for equal sets of a task."""
+    seen = set()
+    for _, _, shingles in _sets(batches, width):
+        short = _short(shingles)
+        if short not in seen:
+            if len(seen) >= MEMO_ENTRIES:
+                seen.clear()
+            seen.add(short)
+            yield shingles, short
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    flat = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
 def _batches(rows: Iterator, make, most_rows: int = 500, most_values: int = 1 << 21):
     """``make`` of rows or sets, few at a time; a very long set goes alone."""
-    held, values = [], 0
+    held, total = [], 0
     for row in rows:
         held.append(row)
-        values += len(row)
-        if len(held) >= most_rows or values >= most_values:
+        total += len(row)
+        if len(held) >= most_rows or total >= most_values:
             yield make(held)
-            held, values = [], 0
+            held, total = [], 0
     if held:
         yield make(held)
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """(id, t, n_shingles, set, h) per row; ``set`` identifies equal sets, ``h`` is its short form."""
+    """(id, n_shingles, set) per row; ``set`` identifies equal sets."""
 
     def run(batches):
         def make(held):
-            ids, texts, sizes, sets = zip(*held)
-            short = np.array([int.from_bytes((s or b"")[:8], "little") for s in sets], np.uint64)
+            ids, sizes, sets = zip(*held)
             ids = pa.array([x.as_py() for x in ids], ids[0].type)
-            return pa.RecordBatch.from_arrays(
-                [ids, pa.array([t.as_py() for t in texts], pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(short.view(np.int64))],
-                ["id", "t", "n_shingles", "set", "h"],
-            )
+            return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())], ["id", "n_shingles", "set"])
 
-        rows = (
-            (b.column("id")[i], b.column("t")[i], len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-            for b, i, s in _sets(batches, width)
-        )
+        rows = ((b.column("id")[i], len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None) for b, i, s in _sets(batches, width))
         return _batches(rows, make)
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, t long, n_shingles long, set binary, h long")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set binary")
 
 
 def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -137,7 +149,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
         def make(held):
             marks, needs = zip(*(fragment_marks(s, percent, bounds) for s in held))
-            owners = np.array([int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "little") for s in held], np.uint64)
+            owners = np.array([_short(s) for s in held], np.uint64)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(marks).view(np.int64)),
@@ -147,17 +159,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ["mark", "s", "need"],
             )
 
-        def once():
-            seen = set()
-            for _, _, shingles in _sets(batches, width):
-                digest = xxhash.xxh3_64_digest(shingles.tobytes())
-                if digest not in seen:
-                    if len(seen) >= MEMO_ENTRIES:
-                        seen.clear()
-                    seen.add(digest)
-                    yield shingles
-
-        return _batches(once(), make)
+        return _batches((s for s, _ in _once(batches, width)), make)
 
     # One row per set and mark: equal texts of several tasks are told by their neighbour.
     order = Window.partitionBy("mark").orderBy("s")
@@ -169,13 +171,25 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return shared.groupBy("s", "need").count().where("count >= need").select("s").distinct()
 
 
-def _fragments(docs: DataFrame, text_column: str, width: int) -> DataFrame:
-    """(set, digest, n, sizes, fragments) of the texts: their shingles, cut by hash range.
+def _fragments(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """(set, digest, n, sizes, fragments) of the chosen sets: their shingles, cut by hash range.
 
     ``set`` is a short number for the set, ``sizes`` counts its shingles per finer range.
+    Texts are told by a bit table of ``chosen`` (short forms) whose size is fixed, so they are
+    not shuffled. Sets that share a bit with a chosen one come along, which adds no links.
     """
+    slots = chosen.select(F.col("s").bitwiseAND(F.lit((1 << CHOSEN_BITS) - 1)).cast("int").alias("slot")).distinct().toArrow()
+    table = np.zeros(1 << CHOSEN_BITS, bool)
+    table[slots.column("slot").to_numpy()] = True
+    table = docs.sparkSession.sparkContext.broadcast(np.packbits(table, bitorder="little"))
 
     def run(batches):
+        bits = table.value
+
+        def is_chosen(short: int) -> bool:
+            slot = short & ((1 << CHOSEN_BITS) - 1)
+            return bool(bits[slot >> 3] >> (slot & 7) & 1)
+
         def make(held):
             cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61)
             parts = [p for s in held for p in np.split(s, np.searchsorted(s, cuts))]
@@ -187,9 +201,9 @@ def _fragments(docs: DataFrame, text_column: str, width: int) -> DataFrame:
                 ["digest", "n", "sizes", "fragments"],
             )
 
-        return _batches((s for _, _, s in _sets(batches, width) if len(s)), make)
+        return _batches((s for s, short in _once(batches, width) if len(s) and is_chosen(short)), make)
 
-    found = docs.select(utf8(text_column).alias("text")).mapInArrow(run, "digest binary, n long, sizes array<int>, fragments array<array<long>>")
+    found = docs.select("text").mapInArrow(run, "digest binary, n long, sizes array<int>, fragments array<array<long>>")
     return found.withColumn("set", F.monotonically_increasing_id())
 
 
@@ -278,16 +292,13 @@ def jaccard_components(
     a component's id unless all its rows lack one. Other columns are ignored; an empty table
     gives an empty result.
     """
-    keyed = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"), F.xxhash64(text_column).alias("t"))
+    keyed = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     profiles = stored(_profiles(keyed, width), "shingle-profiles")
     shared = stored(_candidates(keyed.select("text"), width, percent), "shingle-candidates")
-    chosen = profiles.join(shared, F.col("h") == F.col("s"), "left_semi")
-    # Stored, like the pairs below, so that Spark sees when it is small enough to broadcast.
-    chosen = stored(chosen.groupBy("set").agg(F.min("id").alias("id")).select("id").distinct(), "shingle-candidates")
-    texts = keyed.join(chosen, keyed["id"].eqNullSafe(chosen["id"]), "left_semi")
-    sets = stored(_fragments(texts, "text", width), "shingle-sets")
-    if not sets.groupBy("digest").count().where("count > 1").isEmpty():  # rows that repeat an id
-        sets = stored(sets.dropDuplicates(["digest"]), "shingle-sets")
+    sets = stored(_fragments(keyed, shared, width), "shingle-sets")
+    if not sets.groupBy("digest").count().where("count > 1").isEmpty():  # copies in several tasks
+        several, sets = sets, stored(sets.dropDuplicates(["digest"]), "shingle-sets")
+        discard(several)
     prefixes = stored(_prefixes(sets, percent), "shingle-prefixes")
 
     earliest = prefixes.groupBy("e").agg(F.min(F.struct("pos", "set", "n")).alias("p"), F.count(F.lit(1)).alias("k"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from landfall.llm.words import blank_words, utf8
+from landfall.llm.words import blank_words, utf8, values
 from landfall.session import stored
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -66,11 +66,11 @@ def measured(docs: DataFrame, text_column: str, keep: list[str], name: str) -> D
 
     def run(batches):
         for batch in batches:
-            rows = [measure_text(t or b"") for t in batch.column(batch.num_columns - 1).to_pylist()]
-            values = pa.StructArray.from_arrays(
+            rows = [measure_text(t or b"") for t in values(batch.column(batch.num_columns - 1))]
+            measures = pa.StructArray.from_arrays(
                 [pa.array([r[i] for r in rows], pa.int64()) for i in range(len(MEASURES))], MEASURES
             )
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], [*keep, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], measures], [*keep, name])
 
     schema = docs.select(*keep).schema.add(name, StructType([StructField(m, LongType()) for m in MEASURES]))
     return docs.select(*keep, utf8(text_column).alias(name)).mapInArrow(run, schema)

@@ -6,7 +6,10 @@ gives exactly the words that splitting the characters would give, at C speed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,12 @@ def blank_words(text: bytes) -> list[bytes]:
     return text.split()
 
 
+def values(column: pa.Array, rows: int = 200) -> Iterator:
+    """The values of an Arrow column, few of them as Python objects at a time."""
+    for start in range(0, len(column), rows):
+        yield from column.slice(start, rows).to_pylist()
+
+
 def utf8(column: str) -> Column:
     """A text column as bytes, for Arrow functions."""
     return F.col(column).cast("string").cast("binary")
