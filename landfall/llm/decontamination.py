@@ -14,7 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.words import Memo, alnum_words, signed_hash, utf8, values
@@ -181,8 +181,10 @@ def benchmark_matches(
         F.max(F.when(F.col("first"), starts)).alias("a"), F.max(F.when(~F.col("first"), starts)).alias("b")
     )
     # One pass over both lists per distance: a word may stand in a text thousands of times.
-    shifted = [F.array_intersect("a", F.transform("b", lambda y, d=d: y + F.lit(d))) for d in range(-slop, slop + 1)]
-    both = F.array_distinct(F.flatten(F.array(*shifted)))
+    def at_distance(d: int) -> Column:
+        return F.array_intersect("a", F.transform("b", lambda y: y + F.lit(d)))
+
+    both = F.array_distinct(F.flatten(F.array(*map(at_distance, range(-slop, slop + 1)))))
     found = lists.select("ka", "kb", "window", both.alias("starts")).where(F.size("starts") > 0).join(windows, "window")
     found = found.groupBy("ka", "kb").agg(F.collect_list(F.struct("window", "terms", "starts")).alias("found"))
     verified = stored(
