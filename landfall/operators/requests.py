@@ -114,3 +114,29 @@ def fetch_land_reconciliation(fetches: DataFrame, envelopes: DataFrame) -> DataF
     )
     state = F.when(F.col("in_log") & F.col("in_zone"), "both").when(F.col("in_log"), "log_only").otherwise("zone_only")
     return agg.select("object_key", state.alias("state"), "requested_at", "landed_at")
+
+
+def run_delivery(fetches: DataFrame, attempts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per scheduled run: how many of its people reached the typed table, when, and where they were lost.
+
+    A run owes one object per first try. An object counts as loaded once it has typed records
+    or, as it may be empty, a load attempt that succeeded. Records are counted by object and
+    position, so replays count once. ``lost_at`` is the first step that fell short: ``extract``,
+    ``load`` or NULL; ``ready_at`` is when the last record of a complete run first arrived.
+    """
+    arrived = records.groupBy("object_key", "pos").agg(F.min("ingested_at").alias("at"))
+    typed = arrived.groupBy("object_key").agg(F.count(F.lit(1)).alias("people"), F.max("at").alias("ready_at"))
+    done = attempts.where("state = 'succeeded'").select("object_key", F.lit(True).alias("done")).distinct()
+    objects = fetches.groupBy("run_id", "object_key").agg(F.count_if(F.col("attempt") == 1).alias("tries"))
+    loaded = F.col("people").isNotNull() | F.col("done").isNotNull()
+    runs = objects.join(typed, "object_key", "left").join(done, "object_key", "left").groupBy("run_id").agg(
+        F.greatest(F.sum("tries"), F.lit(1)).alias("owed"),
+        F.count("object_key").alias("landed"),
+        F.count_if(loaded).alias("loaded"),
+        F.coalesce(F.sum("people"), F.lit(0)).alias("people"),
+        F.max("ready_at").alias("ready_at"),
+    )
+    lost_at = F.when(F.col("landed") < F.col("owed"), "extract").when(F.col("loaded") < F.col("landed"), "load")
+    return runs.withColumn("lost_at", lost_at).select(
+        "run_id", "owed", "landed", "loaded", "people", "lost_at", F.when(F.col("lost_at").isNull(), F.col("ready_at")).alias("ready_at")
+    )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from landfall import contract
-from landfall.operators import identity
+from landfall.operators import identity, persons
 from landfall.session import work_dir
+from landfall.sources import versions
 from landfall.sources.tables import PERSON_RECORDS, read_table
 
 
@@ -38,6 +41,34 @@ def person_merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.merge_conflicts(read_table(spark, tables_dir, PERSON_RECORDS))
 
 
+PERSON_KEYS = "person_keys"
+
+
+def publish_persons(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Publish the four tables with one row per person each, tied by ``person_id``.
+
+    They replace their earlier version together. Beside them stands ``person_keys`` with the
+    ``person_id`` of everybody ever published, so that persons keep theirs, also after an absence.
+    Returns the tables joined.
+    """
+    known = versions.read(spark, root, PERSON_KEYS) if versions.exists(spark, root) else None
+    rows = persons.joinable_rows(records, known)
+    keys = rows.select("uuid", "person_id", "source_username")
+    if known is not None:
+        keys = keys.unionByName(known.join(keys, "uuid", "left_anti"))
+    tables = {name: rows.select("person_id", *[c for c, _ in columns]) for name, columns in contract.PUBLISHED_TABLES.items()}
+    versions.replace_together({**tables, PERSON_KEYS: keys}, root)
+    # Users and logins both hold the username.
+    published = [versions.read(spark, root, PERSON_KEYS), versions.read(spark, root, "users").drop("username")]
+    published += [versions.read(spark, root, name) for name in tables if name != "users"]
+    return reduce(lambda a, b: a.join(b, "person_id"), published).select("uuid", "person_id", "source_username", *contract.LOADED_COLUMNS)
+
+
+def joinable_person_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, addresses, logins and contacts with one row per person each, joined by their key."""
+    return publish_persons(spark, read_table(spark, tables_dir, PERSON_RECORDS), work_dir(spark, "person-tables"))
+
+
 # Reference results in DuckDB SQL over the tables registered as views by name.
 def _greatest_first(schema: T.StructType, prefix: str = "") -> list[str]:
     """Sort keys for all fields in order, NULL last and a NULL struct after a struct of NULLs."""

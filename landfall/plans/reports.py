@@ -154,6 +154,11 @@ def retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.retry_outcomes(_t(spark, tables_dir, API_FETCHES))
 
 
+def daily_run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each scheduled run's people reached the typed table, when, and where they were lost."""
+    return requests.run_delivery(*[_t(spark, tables_dir, t) for t in (API_FETCHES, LOAD_ATTEMPTS, PERSON_RECORDS)])
+
+
 def fetch_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of request duration per day."""
     return requests.fetch_latency_percentiles(_t(spark, tables_dir, API_FETCHES))
@@ -343,6 +348,24 @@ SELECT run_id, count(*) AS requests, count(*) FILTER (WHERE attempt = 1) AS firs
 FROM api_fetches GROUP BY run_id
 """
 
+RUN_DELIVERY_SQL = """
+WITH owed AS (SELECT run_id, greatest(1, count(*) FILTER (WHERE attempt = 1)) AS owed FROM api_fetches GROUP BY 1),
+first AS (SELECT object_key, pos, min(ingested_at) AS at FROM person_records GROUP BY 1, 2),
+landed AS (SELECT DISTINCT run_id, object_key FROM api_fetches WHERE object_key IS NOT NULL),
+objects AS (
+  SELECT run_id, object_key, count(f.object_key) AS people, max(at) AS ready_at,
+         count(f.object_key) > 0 OR object_key IN (SELECT object_key FROM load_attempts WHERE state = 'succeeded') AS loaded
+  FROM landed LEFT JOIN first f USING (object_key) GROUP BY 1, 2),
+runs AS (
+  SELECT run_id, any_value(owed) AS owed, count(object_key) AS landed, count(*) FILTER (WHERE loaded) AS loaded,
+         coalesce(sum(people), 0)::BIGINT AS people, max(ready_at) AS ready_at
+  FROM owed LEFT JOIN objects USING (run_id) GROUP BY 1)
+SELECT run_id, owed, landed, loaded, people,
+       CASE WHEN landed < owed THEN 'extract' WHEN loaded < landed THEN 'load' END AS lost_at,
+       CASE WHEN landed >= owed AND loaded >= landed THEN ready_at END AS ready_at
+FROM runs
+"""
+
 LANDING_LAG_SQL = """
 WITH j AS (
   SELECT e.object_key, e.request_id, e.landed_at, f.requested_at,

@@ -29,6 +29,9 @@ from landfall.functions.text import batch_id_of
 from landfall.session import stored
 from landfall.sources.objects import Put, list_files, put, read_files, write_each
 
+# Spark writes only milliseconds into JSON unless told otherwise.
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("request_id", T.LongType()),
@@ -53,6 +56,7 @@ def land(objects: DataFrame, zone_root: str, partition_by: list[str] | None = No
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
+        .option("timestampFormat", _MICROS)
         .partitionBy(*parts)
         .json(zone_root)
     )
@@ -65,7 +69,7 @@ def land_each(objects: DataFrame, zone_root: str, run: int, write: Put = put) ->
     """
     name = F.element_at(F.split("object_key", "/"), -1)
     path = F.concat(F.lit(f"{zone_root.rstrip('/')}/batch_id="), "batch_id", F.lit(f"/run={run}/"), name)
-    line = F.to_json(F.struct("object_key", "request_id", "landed_at", "body"))
+    line = F.to_json(F.struct("object_key", "request_id", "landed_at", "body"), {"timestampFormat": _MICROS})
     return write_each(objects.withColumns({"_path": path, "_line": line}).drop("body"), "_path", "_line", write)
 
 
@@ -76,7 +80,9 @@ def exists(spark: SparkSession, zone_root: str) -> bool:
 
 
 REPLACED = "_replaced"
+DELETED = "_deleted"
 REPLACED_SCHEMA = "batch_id string, run string, by string"
+DELETED_SCHEMA = "object_key string, landed_at timestamp, by string"
 
 
 def read_runs(spark: SparkSession, zone_root: str) -> DataFrame:
@@ -144,6 +150,38 @@ def pack(spark: SparkSession, zone_root: str, target_bytes: int = 128 << 20) ->
     return before.join(whole, "batch_id", "left_semi").select("batch_id", "files", "target")
 
 
+def delete(spark: SparkSession, zone_root: str, keys: DataFrame) -> None:
+    """Remove the objects named by ``keys.object_key`` and record them (see ``deleted``).
+
+    Runs that hold such objects are replaced by new ones with their other objects, so files
+    shared with objects that stay are no problem. One note switches all of them, after
+    everything else is written: a deletion that stops half-way changes nothing. Replaced files
+    are no longer read, and are left for the store's own clean-up.
+
+    The zone's batches must be split into runs (see ``land``).
+    """
+    root = zone_root.rstrip("/")
+    by = f"packed-{uuid.uuid4().hex}"
+    gone = stored(read_runs(spark, root).join(keys, "object_key", "left_semi").select("object_key", "landed_at", "batch_id", "run"), "deleted-objects")
+    if gone.isEmpty():
+        return
+    runs = stored(gone.select("batch_id", "run").distinct(), "runs-with-deleted-objects")
+    others = read_runs(spark, root).join(runs, ["batch_id", "run"], "left_semi").join(gone, "object_key", "left_anti")
+    land(others.withColumn("run", F.lit(f"{by}-0")), root, ["batch_id", "run"])
+    record = gone.select("object_key", "landed_at", F.lit(by).alias("by"))
+    record.write.mode("append").option("timestampFormat", _MICROS).json(f"{root}/{DELETED}")
+    runs.withColumn("by", F.lit(by)).coalesce(1).write.mode("append").json(f"{root}/{REPLACED}")
+
+
+def deleted(spark: SparkSession, zone_root: str) -> DataFrame:
+    """``object_key, landed_at`` of every object that ``delete`` removed from the zone."""
+    root = zone_root.rstrip("/")
+    if not exists(spark, f"{root}/{REPLACED}") or not exists(spark, f"{root}/{DELETED}"):
+        return spark.createDataFrame([], "object_key string, landed_at timestamp")
+    notes = spark.read.schema(REPLACED_SCHEMA).json(f"{root}/{REPLACED}").select("by").distinct()
+    return spark.read.schema(DELETED_SCHEMA).json(f"{root}/{DELETED}").join(notes, "by", "left_semi").drop("by")
+
+
 def key_batch_id(object_key: Column) -> Column:
     """Batch date of an object key: digits after ``batch_id=``, else the date in the name."""
     newer = F.regexp_extract(object_key, r"batch_id=(\d{8})", 1)

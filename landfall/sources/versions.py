@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole while others read them.
+"""Tables that are replaced as a whole, one or several together, while others read them.
 
 Each version is a folder of its own. Spark writes its ``_SUCCESS`` file last, so a version
 counts from the moment it is complete, and a replacement that stops half-way changes nothing.
@@ -28,10 +28,26 @@ def replace(table: DataFrame, root: str) -> None:
     table.write.parquet(f"{root}/v{latest + 1}")
 
 
-def read(spark: SparkSession, root: str) -> DataFrame:
-    """The last complete version."""
+def replace_together(tables: dict[str, DataFrame], root: str) -> None:
+    """Make ``tables`` the new content of the tables of these names at ``root``, all or none."""
+    root = root.rstrip("/")
+    spark = next(iter(tables.values())).sparkSession
+    version = f"{root}/v{max(_versions(spark, root), default=0) + 1}"
+    for name, table in tables.items():
+        table.write.parquet(f"{version}/{name}")
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    """Is there a complete version yet?"""
+    return any(_versions(spark, root.rstrip("/")).values())
+
+
+def read(spark: SparkSession, root: str, name: str = "") -> DataFrame:
+    """The last complete version, of the table ``name`` where several are replaced together."""
     root = root.rstrip("/")
     complete = [n for n, whole in _versions(spark, root).items() if whole]
     if not complete:
         raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(f"{root}/v{max(complete)}")
+    return spark.read.parquet(f"{root}/v{max(complete)}/{name}".rstrip("/"))
