@@ -350,10 +350,10 @@ FROM api_fetches GROUP BY run_id
 
 RUN_DELIVERY_SQL = """
 WITH owed AS (SELECT run_id, greatest(1, count(*) FILTER (WHERE attempt = 1)) AS owed FROM api_fetches GROUP BY 1),
-first AS (SELECT object_key, pos, min(ingested_at) AS at FROM person_records GROUP BY 1, 2),
+first AS (SELECT object_key, pos, min(ingested_at) AS arrived FROM person_records GROUP BY 1, 2),
 landed AS (SELECT DISTINCT run_id, object_key FROM api_fetches WHERE object_key IS NOT NULL),
 objects AS (
-  SELECT run_id, object_key, count(f.object_key) AS people, max(at) AS ready_at,
+  SELECT run_id, object_key, count(f.object_key) AS people, max(arrived) AS ready_at,
          count(f.object_key) > 0 OR object_key IN (SELECT object_key FROM load_attempts WHERE state = 'succeeded') AS loaded
   FROM landed LEFT JOIN first f USING (object_key) GROUP BY 1, 2),
 runs AS (

@@ -8,6 +8,7 @@ from landfall.plans import records, reports
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (reports.daily_run_delivery, reports.RUN_DELIVERY_SQL),
     (records.flatten_people, records.FLAT_PEOPLE_SQL),
     (records.project_users, records.USERS_ROWS_SQL),
     (records.project_addresses, records.ADDRESSES_ROWS_SQL),
