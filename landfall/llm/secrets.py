@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import re._constants as rx
 import re._parser as regex_parser
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,21 +112,39 @@ def _candidates(docs: DataFrame, text: Column, keys: list[str], rules: list[Rule
     return met.where(F.col("n") == enough).groupBy(*keys).agg(F.collect_set("kind").alias("kinds"))
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running total, or maximum, of an array of long numbers from 0 up.
+
+    Each pass combines every number with the one 1, 2, 4, ... places before it, so a text with
+    many secrets costs a few passes, not a growing copy per secret.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda step: step < F.size(values))
+
+    def widen(so_far: Column, step: Column) -> Column:
+        before = F.concat(F.array_repeat(F.lit(0).cast("long"), step), F.slice(so_far, 1, F.size(so_far) - step))
+        return F.zip_with(so_far, before, combine)
+
+    return F.aggregate(steps, values, widen)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """(start, rank, end, kind) of a rule's matches. What lies between matches gives their places."""
-    hits = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     between = F.split(text, rule.pattern, -1)
-    kind = "array<struct<start: bigint, rank: int, end: bigint, kind: string, hit: string>>"
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("found"))
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["between"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"), pair["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
+    def place(hits: Column) -> Column:
+        lengths = F.zip_with(F.slice(between, 1, F.size(hits)), hits, lambda b, h: (F.length(b) + F.length(h)).cast("long"))
+        return F.zip_with(hits, _running(lengths, lambda a, b: a + b), span)
+
+    def span(hit: Column, end: Column) -> Column:
+        start = end - F.length(hit)
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"), hit.alias("hit"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(hits)), hits, lambda b, h: F.struct(b.alias("between"), h.alias("hit")))
-    found = F.aggregate(pairs, none, add)["found"]
+    found = _with(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), place)
     if rule.least:
         found = F.filter(found, lambda s: F.length(F.regexp_extract(s["hit"], rule.pattern, rule.group)) >= rule.least)
     return F.transform(found, lambda s: s.dropFields("hit"))
@@ -154,14 +173,37 @@ def with_secret_spans(
     return keyed.join(found, [ka, kb], "left").select(*docs.columns, F.array_sort(F.concat(*spans)).alias(name))
 
 
+#: Pieces of text that are cut out together before each is cut out alone.
+_BLOCK = 256
+
+
 def masked(text: Column, spans: Column, mask: str = "[masked]") -> Column:
     """The text with every span replaced; overlapping spans are replaced as one."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-
-    def add(so_far: Column, span: Column) -> Column:
-        kept = F.concat(F.substr(text, (so_far["at"] + 1).cast("int"), (span["start"] - so_far["at"]).cast("int")), F.lit(mask))
-        more = F.when(span["start"] >= so_far["at"], kept).otherwise(F.lit(""))
-        return F.struct(F.concat(so_far["out"], more).alias("out"), F.greatest(so_far["at"], span["end"]).alias("at"))
 
-    rest = F.aggregate(spans, start, add, lambda a: F.concat(a["out"], F.substr(text, (a["at"] + 1).cast("int"))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def cut(source: Column, start: Column, end: Column) -> Column:
+        return F.substr(source, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def keep(sorted_spans: Column) -> Column:
+        reached = _running(F.transform(sorted_spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return _with(reached, lambda ends: join(sorted_spans, ends))
+
+    def join(sorted_spans: Column, ends: Column) -> Column:
+        # The text before a span begins where all earlier spans have ended.
+        earlier = F.concat(F.array(F.lit(0).cast("long")), F.slice(ends, 1, F.size(ends) - 1))
+        gaps = F.zip_with(earlier, sorted_spans, lambda e, s: F.struct(e.alias("start"), s["start"].alias("end")))
+        kept = _with(F.filter(gaps, lambda g: g["start"] <= g["end"]), pieces)
+        return F.concat(kept, F.substr(text, (F.element_at(ends, -1) + 1).cast("int")))
+
+    def pieces(gaps: Column) -> Column:
+        # Finding a place takes time in proportion to the text before it, hence the blocks.
+        firsts = F.sequence(F.lit(1), F.size(gaps), F.lit(_BLOCK))
+        return F.array_join(F.transform(firsts, lambda first: _with(F.slice(gaps, first, _BLOCK), block)), "")
+
+    def block(gaps: Column) -> Column:
+        start = gaps[0]["start"]
+        inside = _with(cut(text, start, F.element_at(gaps, -1)["end"]), lambda part: F.transform(
+            gaps, lambda g: F.concat(cut(part, g["start"] - start, g["end"] - start), F.lit(mask))
+        ))
+        return F.array_join(inside, "")
+
+    return F.when(F.size(spans) > 0, _with(spans, keep)).otherwise(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -36,6 +37,24 @@ def test_documents_with_secrets(spark, text_tables):
     assert sorted_rows(got.drop("spans")) == sorted(want, key=repr)
 
 
+def test_masks_of_many_overlapping_secrets(spark):
+    """Made-up spans, some within others, over a text with characters outside the basic plane."""
+    chance = random.Random(5)
+    rows = []
+    for n in (0, 1, 2, 255, 256, 257, 1500):
+        text = "".join(chance.choice("ab é😀\n") for _ in range(3 * n + 5))
+        starts = sorted(chance.randrange(len(text)) for _ in range(n))
+        rows.append((text, [(s, min(len(text), s + chance.randint(1, 6))) for s in starts]))
+    frame = spark.createDataFrame(rows, "text string, spans array<struct<start: long, end: long>>")
+    for r in frame.select("text", "spans", masked(F.col("text"), F.col("spans")).alias("clean")).collect():
+        want, at = [], 0
+        for start, end in r.spans:
+            if start >= at:
+                want += [r.text[at:start], "[masked]"]
+            at = max(at, end)
+        assert r.clean == "".join(want) + r.text[at:]
+
+
 def test_secrets_in_odd_rows(spark):
     # Made-up credentials for the test.
     texts = [
