@@ -98,8 +98,8 @@ def _candidates(docs: DataFrame, text: Column, keys: list[str], rules: list[Rule
         for gram in sorted(grams)
     ]
     clauses = {rule.kind: len(trigram_query(rule.pattern)) for rule in rules}
-    lower = F.lower(text)
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(g)), F.lit(g)) for g in sorted({w[4] for w in wanted})]))
+    grams = F.array(*[F.lit(g) for g in sorted({w[4] for w in wanted})])
+    held = _with(F.lower(text), lambda lower: F.filter(grams, lambda g: F.contains(lower, g)))
     postings = docs.select(*keys, F.explode(held).alias("gram"))
     # The rules' own trigrams: as many as the patterns above spell out.
     queries = docs.sparkSession.createDataFrame(wanted, "kind string, clause int, choice int, need int, gram string")
@@ -118,13 +118,13 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     Each pass combines every number with the one 1, 2, 4, ... places before it, so a text with
     many secrets costs a few passes, not a growing copy per secret.
     """
-    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda step: step < F.size(values))
+    steps = F.array(*[F.lit(1 << i) for i in range(31)])
 
     def widen(so_far: Column, step: Column) -> Column:
         before = F.concat(F.array_repeat(F.lit(0).cast("long"), step), F.slice(so_far, 1, F.size(so_far) - step))
         return F.zip_with(so_far, before, combine)
 
-    return F.aggregate(steps, values, widen)
+    return _with(values, lambda once: F.aggregate(F.filter(steps, lambda step: step < F.size(once)), once, widen))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
