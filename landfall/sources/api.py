@@ -1,28 +1,29 @@
 """The people API as a Spark source: requests are issued on executors, in parallel.
 
 ``fetch`` takes a DataFrame of requests (``request_id, url`` and whatever else the transport
-needs) and calls a transport for each row inside ``mapInPandas``; a transport returns
-``(status, body, error)``, and if it raises, only its own row is marked. The responses are checkpointed at once, so
-later steps that read them several times never issue a request a second time.
+needs) and calls a transport for each row; a transport returns ``(status, body, error)``, and
+if it raises, only its own row is marked. The responses are checkpointed at once, so later
+steps that read them several times never issue a request a second time.
 """
 
 from __future__ import annotations
 
+import inspect
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json as J
 
 # (request row, timeout_seconds) -> (http status or None, body or None, error or None)
-Transport = Callable[[Any, float], tuple]
+# A transport of three arguments is given (request_id, url, timeout_seconds).
+Transport = Callable[..., tuple]
 
-RESPONSE_SCHEMA = "request_id long, status int, error string, body string"
+ANSWER_SCHEMA = "status int, error string, body string"
 DEFAULT_TIMEOUT = 10.0
 
 
@@ -46,30 +47,24 @@ def fetch(
     """Responses ``request_id, status, error, body``, one per request, checkpointed.
 
     Requests are dealt out by their id, not by their few bytes, so all executors call at
-    once. ``max_parallel``: how many requests run at a time (default: one per core).
+    once. ``max_parallel``: how many requests run at a time (default: one per core). A Python
+    worker holds the bodies of some hundred responses at most, however many a task asks for.
     """
+    by_url = len(inspect.signature(transport).parameters) == 3
 
-    def one(request: Any) -> tuple:
+    # A row-wise function gets few rows at a time; an Arrow batch could hold thousands of bodies.
+    @F.udf(ANSWER_SCHEMA, useArrow=False)
+    def answer(request: Any) -> tuple:
         try:
-            return transport(request, timeout)
+            status, body, error = transport(request.request_id, request.url, timeout) if by_url else transport(request, timeout)
+            return None if status is None else int(status), error, body
         except Exception as exc:
-            return None, None, type(exc).__name__
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [one(request) for request in pdf.itertuples(index=False)]
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].astype("int64"),
-                    "status": pd.array([o[0] for o in out], dtype="Int32"),
-                    "error": [o[2] for o in out],
-                    "body": [o[1] for o in out],
-                }
-            )
+            return None, type(exc).__name__, None
 
     parallel = max_parallel or requests.sparkSession.sparkContext.defaultParallelism
     reqs = requests.repartition(parallel, "request_id")
-    return reqs.mapInPandas(call, RESPONSE_SCHEMA).checkpoint(eager=True)
+    answers = reqs.select(F.col("request_id").cast("long"), answer.asNondeterministic()(F.struct(*reqs.columns)).alias("_answer"))
+    return answers.select("request_id", "_answer.*").checkpoint(eager=True)
 
 
 def summarize(responses: DataFrame) -> DataFrame:

@@ -49,21 +49,17 @@ def write_each(rows: DataFrame, path: str, content: str, write: Put = put) -> Da
     """
     others = [c for c in rows.columns if c not in (path, content)]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            errors = []
-            for at, text in zip(batch[path], batch[content]):
-                error = None
-                if at is not None:
-                    try:
-                        write(at, (text or "").encode())
-                    except Exception as exc:
-                        error = type(exc).__name__
-                errors.append(error)
-            yield batch[others].assign(error=pd.Series(errors, index=batch.index, dtype=object))
-
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others), "error string"])
-    return stored(rows.mapInPandas(run, schema), "written-objects")
+    # A row-wise function gets few rows at a time; an Arrow batch could hold thousands of files.
+    @F.udf("string", useArrow=False)
+    def error(at: str | None, text: str | None) -> str | None:
+        if at is not None:
+            try:
+                write(at, (text or "").encode())
+            except Exception as exc:
+                return type(exc).__name__
+        return None
+
+    return stored(rows.select(*others, error.asNondeterministic()(path, content).alias("error")), "written-objects")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from landfall.plans.extract import extract
 from landfall.session import work_dir
-from landfall.sources import api
+from landfall.sources import api, objects
 
 
 class FakeTransport:
@@ -59,3 +61,28 @@ def test_extract_lands_only_usable_bodies(spark):
     }
     landed = spark.read.json(zone).collect()
     assert sorted(r.body for r in landed) == sorted([FakeTransport.answers[1][1], FakeTransport.answers[6][1]])
+
+
+def _resident_mb() -> int:
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * 4096 // 1_000_000
+
+
+def test_worker_holds_few_responses_at_a_time(spark):
+    def transport(request, timeout):
+        return _resident_mb(), "x" * 1_000_000, None  # made-up body; the status tells the worker's memory
+
+    requests = spark.range(500).select(F.col("id").alias("request_id"))
+    used = [r.status for r in api.fetch(requests, transport, max_parallel=1).select("status").collect()]
+    assert len(used) == 500 and max(used) - min(used) < 400
+
+
+def test_worker_holds_few_written_files_at_a_time(spark):
+    def write(path, content):
+        if (used := _resident_mb()) > 700:
+            raise MemoryError(used)
+
+    rows = spark.range(0, 600, 1, 1).select("id", F.concat(F.lit("f"), "id").alias("path"), F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    written = objects.write_each(rows, "path", "text", write)
+    assert written.columns == ["id", "error"]
+    assert [tuple(r) for r in written.groupBy("error").count().collect()] == [(None, 600)]
