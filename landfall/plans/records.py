@@ -29,8 +29,9 @@ def first_loadable_object(envelopes: DataFrame) -> DataFrame:
     The valid object holding at least one record with the earliest ``landed_at``, ties
     going to the smaller ``object_key``. A single min-aggregate, combined map-side.
     """
-    checked = decode.with_records(envelopes).where(F.size("_records") > 0)
-    return checked.agg(F.min(F.struct("landed_at", "object_key")).alias("k")).select(
+    # Not a filter: Spark would move it down to the scan and read the JSON of every body many times over.
+    key = F.when(F.size("_records") > 0, F.struct("landed_at", "object_key"))
+    return decode.with_records(envelopes).agg(F.min(key).alias("k")).select(
         F.col("k.object_key").alias("object_key")
     ).where(F.col("object_key").isNotNull())
 

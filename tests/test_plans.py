@@ -42,6 +42,14 @@ def test_decoding_runs_without_python_or_shuffle(spark, sf):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_filters_never_decode_bodies(spark, sf):
+    # Spark copies an expression into every place of a filter that uses it, so bodies would be read many times.
+    env = read_table(spark, sf, "raw_envelopes")
+    for df in (records.users_of_object(env), decode.valid_records(env), decode.apply_schema(env), decode.explode_results(env)):
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [line for line in lines if line.lstrip(" :+-").startswith("Filter") and "from_json" in line]
+
+
 def test_reports_read_only_the_nested_fields_they_use(spark, sf):
     plan = _plan(reports.people_by_nationality(spark, sf))
     assert "ReadSchema: struct<login:struct<uuid:string>,nat:string>" in plan
