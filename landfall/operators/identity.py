@@ -1,8 +1,8 @@
 """Person identity: the latest state per uuid, address/phone history, and record clusters.
 
 * ``merge_latest`` keeps a person table keyed by uuid, split into hash buckets. A merge
-  reads only the buckets its updates touch, resolves each uuid with one max-aggregate
-  and rewrites just those buckets; merging the same rows again, or in another order,
+  reads only the buckets its updates touch, resolves each changed uuid with one
+  max-aggregate and rewrites just those buckets; merging the same rows again, or in another order,
   leaves the table unchanged.
 * ``address_history`` turns each person's rows into validity intervals (SCD type 2).
 * ``identity_clusters`` links records sharing a uuid or a normalised e-mail and labels
@@ -44,22 +44,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _versions(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """``uuid``, ``<prefix>at`` and ``<prefix>content``: the order and a digest of each row's fields."""
+    content = F.unhex(F.sha2(F.to_json(F.struct(*PERSON_FIELDS)), 256))
+    return rows.select(F.col("login.uuid").alias("uuid"), F.struct(*LATEST_ORDER).alias(f"{prefix}at"), content.alias(f"{prefix}content"))
+
+
+def changed_persons(records: DataFrame, current: DataFrame) -> DataFrame:
+    """``uuid`` of persons who are new, or have a record that may replace the one in ``current``.
+
+    Only keys and digests are shuffled. Records that are stored already, or older, change nobody.
+    """
+    both = _versions(records).where("uuid IS NOT NULL").join(_versions(current, "held_"), "uuid", "left")
+    return both.where("held_at IS NULL OR at > held_at OR (at = held_at AND content != held_content)").select("uuid").distinct()
+
+
 def merge_latest(spark: SparkSession, records: DataFrame, table_root: str, buckets: int = PERSON_BUCKETS) -> None:
     """Upsert typed records into the person table: update matched uuids, insert new ones.
 
-    Only buckets holding an updated uuid are read and rewritten. The merged rows are
-    checkpointed before the rewrite, so the overwrite never reads what it replaces.
+    Only buckets holding an updated uuid are read and rewritten, and only persons who may change
+    are compared in full. The merged rows are stored before the rewrite, so the overwrite never
+    reads what it replaces.
     """
-    updates = latest_candidates(records, buckets)
     if _exists(spark, table_root):
         uuid = F.col("login.uuid")
         touched = records.where(uuid.isNotNull()).select(_bucket(uuid, buckets).alias("bucket")).distinct()
         # At most ``buckets`` numbers; as literals they keep the other partitions from being read.
         current = spark.read.parquet(table_root).where(F.col("bucket").isin([r["bucket"] for r in touched.collect()])).select(*_STORED)
-        merged = latest_candidates(current.unionByName(updates.select(*_STORED)), buckets)
+        # Stored, so that Spark sees when they are few enough to broadcast and full rows stay put.
+        changed = stored(changed_persons(records, current), "changed-persons")
+        columns = ["uuid", *LATEST_ORDER, *PERSON_FIELDS]
+        rivals = current.select(*columns).unionByName(records.withColumn("uuid", uuid).select(*columns))
+        merged = latest_candidates(rivals.join(changed, "uuid", "left_semi"), buckets).select(*_STORED)
+        merged = stored(current.join(changed, "uuid", "left_anti").unionByName(merged), "merged-persons")
     else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
+        merged = latest_candidates(records, buckets)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -28,6 +28,24 @@ def test_merge_order_does_not_matter(spark, tables_dir):
     assert_same_rows(identity.read_latest(spark, table), tables_dir, people.PERSON_LATEST_SQL)
 
 
+def test_merge_compares_only_persons_who_may_change(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    records = read_table(spark, tables_dir, "person_records")
+    table = f"{work_dir(spark, 'merge-again')}/t"
+    identity.merge_latest(spark, records, table, buckets=4)
+    persons = spark.read.parquet(table)
+    undecided = {r.uuid for r in identity.merge_conflicts(records).collect()}  # full ties, compared again each time
+    assert {r.uuid for r in identity.changed_persons(records, persons).collect()} == undecided
+    # Made-up values greater than all others: the record ties with the stored one and wins.
+    one = identity.latest_rows(records).orderBy("uuid").limit(1).withColumn("gender", F.lit("\U0010ffff")).withColumn("phone", F.lit("changed"))
+    assert [r.uuid for r in identity.changed_persons(one, persons).collect()] == [one.first().uuid]
+    n = persons.count()
+    identity.merge_latest(spark, one, table, buckets=4)
+    merged = identity.read_latest(spark, table)
+    assert merged.count() == n and [r.uuid for r in merged.where("phone = 'changed'").collect()] == [one.first().uuid]
+
+
 def test_person_history_scd2(spark, tables_dir):
     assert_same_rows(people.person_history_scd2(spark, tables_dir), tables_dir, people.ADDRESS_HISTORY_SQL)
 
